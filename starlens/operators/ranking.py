@@ -65,6 +65,8 @@ def pareto(totals: DataFrame, measure: str, key: str, core_share: float = 0.8) -
 def count_below(df: DataFrame, value: Column, out: str, total: str = "_n", parts: int | None = None) -> DataFrame:
     """Add, for every row, the number of rows whose ``value`` is strictly lower, and the row total.
 
+    Only rows with a value count; a row whose value is NULL gets NULL for both.
+
     Ties collapse first into a histogram of distinct values (partial aggregation
     absorbs a value shared by many rows). The histogram is range-partitioned, each
     range accumulates its own counts, and a table of one offset per range — as many
@@ -73,7 +75,7 @@ def count_below(df: DataFrame, value: Column, out: str, total: str = "_n", parts
     """
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    hist = df.where(value.isNotNull()).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     ranged = hist.repartitionByRange(parts, "_v").withColumn("_part", F.spark_partition_id())
     earlier = Window.partitionBy("_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     ranged = (ranged.withColumn("_local", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
@@ -86,4 +88,4 @@ def count_below(df: DataFrame, value: Column, out: str, total: str = "_n", parts
     below = (ranged.join(F.broadcast(offsets), "_part")
              .select("_v", (F.col("_local") + F.col("_offset")).alias(out), total))
     extra = [c for c in below.columns if c != "_v" and c in df.columns]
-    return df.drop(*extra).withColumn("_v", value).join(below, "_v").drop("_v")
+    return df.drop(*extra).withColumn("_v", value).join(below, "_v", "left").drop("_v")
