@@ -51,16 +51,33 @@ def profile_column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _column_values(name: str, df: DataFrame) -> DataFrame:
+    """Value profile of one table in two passes: a wide aggregate and a stacked distinct count.
+
+    Smallest and largest value and empty strings come from one plain aggregate.
+    Distinct counts stack every column's values as (column, text) pairs, which
+    identify values exactly (integers in plain decimal, dates as YYYY-MM-DD), let
+    partial aggregation drop repeats in each task, and count the remaining pairs
+    per column: one shuffle for the whole table instead of one per column.
+    """
+    fields = df.schema.fields
     entries = []
-    for f in df.schema.fields:
+    for i, f in enumerate(fields):
         c = F.col(f.name)
         empty = F.count_if(c == "") if isinstance(f.dataType, StringType) else F.lit(0).cast("long")
-        entries.append(F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                                F.count_distinct(c).alias("distinct_count"),
+        entries.append(F.struct(F.lit(i).alias("i"), F.lit(name).alias("table_name"),
+                                F.lit(f.name).alias("column_name"),
                                 F.min(c).cast("string").alias("min_value"),
                                 F.max(c).cast("string").alias("max_value"),
                                 empty.alias("empty_count")))
-    return df.agg(F.array(*entries).alias("c")).select(F.inline("c"))
+    extremes = df.agg(F.array(*entries).alias("c")).select(F.inline("c"))
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("v"))
+                                         for i, f in enumerate(fields)])))
+    distinct = (pairs.where(F.col("v").isNotNull()).select("i", "v").distinct()
+                .groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (extremes.join(distinct, "i", "left")
+            .select("table_name", "column_name",
+                    F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+                    "min_value", "max_value", "empty_count"))
 
 
 def _stack(frames: Sequence[DataFrame]) -> DataFrame:
