@@ -53,7 +53,7 @@ def month_start(d: ColumnLike) -> Column:
 
 
 def as_of_date(as_of=None) -> Column:
-    """The reference date of an analysis: a given date or string, else today."""
+    """The date an analysis is measured at: a given date or string, else today."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, Column):

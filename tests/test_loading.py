@@ -1,6 +1,6 @@
 """Loads from landed lines, checked against a plain Python reading of the same lines.
 
-The reference reading below splits each line character by character, so it
+The reading by hand below splits each line character by character, so it
 shares no code or regular expression with the Spark parser it checks.
 """
 
