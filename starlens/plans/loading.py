@@ -56,3 +56,53 @@ def upsert_customers(spark: SparkSession, folder: str, warehouse: str | None = N
     return loads.upsert_customers(_warehouse(spark, warehouse), read_table(spark, folder, "landed_lines"),
                                   read_table(spark, folder, "dim_customers"))
 
+
+
+def parsed_feed_sql(feed: str, first_delivery_only: bool = True) -> str:
+    """SQL of a feed's well-formed data lines, typed by the feed's schema, with file and line number."""
+    from starlens.sources.landed import FEEDS
+    schema, bounds = FEEDS[feed]
+    field = '"(?:[^"]|"")*"|[^,"]*'
+    cols, checks = [], []
+    for i, f in enumerate(schema.fields, start=1):
+        v = f"v[{i}]"
+        t = f.dataType.simpleString()
+        if t == "string":
+            cols.append(f"{v} AS {f.name}")
+            continue
+        sql_type = {"bigint": "BIGINT", "int": "INTEGER", "smallint": "SMALLINT", "date": "DATE"}[t]
+        pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}" if t == "date" else "-?[0-9]+"
+        cols.append(f"TRY_CAST({v} AS {sql_type}) AS {f.name}")
+        check = f"regexp_full_match({v}, '{pattern}') AND TRY_CAST({v} AS {sql_type}) IS NOT NULL"
+        if f.name in bounds:
+            low, high = bounds[f.name]
+            check += f" AND TRY_CAST({v} AS {sql_type}) BETWEEN {low} AND {high}"
+        checks.append(f"({v} IS NULL OR ({check}))")
+    delivery = ("JOIN (SELECT file_name, min(landed_at) AS landed_at FROM l GROUP BY 1) d "
+                "USING (file_name, landed_at)") if first_delivery_only else ""
+    return f"""
+WITH l AS (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM landed_lines WHERE feed = '{feed}'),
+x AS (
+  SELECT l.*, regexp_extract_all(',' || text, ',({field})', 1) AS raw,
+         regexp_full_match(text, '(?:{field})(?:,(?:{field}))*') AS shaped
+  FROM l {delivery} WHERE line_no <> 1 AND text <> ''),
+y AS (
+  SELECT *, list_transform(raw, lambda r: CASE WHEN r = '' THEN NULL
+                                          WHEN starts_with(r, '"') THEN replace(r[2:-2], '""', '"')
+                                          ELSE r END) AS v
+  FROM x WHERE shaped AND len(raw) = {len(schema.fields)})
+SELECT file_name, line_no, landed_at, {", ".join(cols)}
+FROM y WHERE {" AND ".join(checks)}
+"""
+
+
+def _load_sql(feed: str) -> str:
+    from starlens.sources.landed import FEEDS
+    return f"SELECT {', '.join(FEEDS[feed][0].names)} FROM ({parsed_feed_sql(feed)})"
+
+
+LOAD_SALES_SQL = _load_sql("fact_sales")
+
+LOAD_CUSTOMERS_SQL = _load_sql("dim_customers")
+
+LOAD_PRODUCTS_SQL = _load_sql("dim_products")
