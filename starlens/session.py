@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "starlens") -> SparkSession:
@@ -45,3 +45,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/starlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, and read it from there.
+
+    What follows doesn't repeat the work, and a lost executor doesn't lose it.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
