@@ -21,7 +21,7 @@ from starlens.session import written
 SIMILARITY = 0.8  # shared shingles in common order, of all shingles of both texts
 FUNCTIONS = 20  # tuples for each text: two texts at the least similarity share none with chance 2e-5
 TUPLE = 4  # shingles in a tuple
-BITS = 256
+CLASSES = 1024  # of shingles, for an estimate before texts are compared
 
 
 def order_tuples(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -48,51 +48,64 @@ def order_tuples(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
     return result
 
 
-def shared_bits(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """256 bits for each text: the parity of the least shingle in each of 256 classes.
+def class_sketch(labelled: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Four bits of the least shingle in each of 1024 classes, packed into 64 numbers for each text.
 
-    The number of different bits of two texts follows the number of shingles that only one has.
+    The number of classes in which two texts differ follows the number of shingles that only one has.
     """
-    owners = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    slots = np.repeat(np.arange(len(first) - 1) * CLASSES, np.diff(first))
     mixed = blocks.mix(labelled + np.uint64(5))
-    slots = owners * BITS + (mixed >> np.uint64(56)).astype(np.int64)
-    order = np.argsort(slots, kind="stable")
-    starts = np.flatnonzero(np.diff(slots[order], prepend=-1))
-    bits = np.zeros((len(first) - 1) * BITS, dtype=np.uint8)
+    slots += (mixed >> np.uint64(54)).astype(np.int64)
+    order = np.argsort(slots)
+    slots = slots[order]
+    starts = np.flatnonzero(np.diff(slots, prepend=-1))
+    codes = np.zeros((len(first) - 1) * CLASSES, dtype=np.uint8)
     if len(starts):
-        bits[slots[order][starts]] = np.minimum.reduceat((mixed << np.uint64(8))[order], starts) >> np.uint64(8) & np.uint64(1)
-    return np.packbits(bits.reshape(-1, BITS), axis=1).view(np.int64)
+        codes[slots[starts]] = np.minimum.reduceat((mixed << np.uint64(10))[order], starts) >> np.uint64(10) & np.uint64(15)
+    pairs = codes.reshape(len(first) - 1, CLASSES // 2, 2)
+    return (pairs[:, :, 0] | pairs[:, :, 1] << 4).view(np.int64)
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (equal for copies), size (number of shingles), tuples and bits of each document."""
+    """doc_id, text_key (equal for copies), size (number of shingles), tuples and classes of each document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks.text_blocks(batch.column("text")):
                 hashes, first, first_words, coded = shingle_hashes(block)
                 labelled = label_occurrences(hashes, first)
-                tuples, bits = order_tuples(labelled, first).view(np.int64), shared_bits(labelled, first)
+                tuples, classes = order_tuples(labelled, first).view(np.int64), class_sketch(labelled, first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, len(block)),
                      pa.array(text_keys(coded, first_words), pa.binary()), pa.array(np.diff(first), pa.int64()),
-                     pa.array(list(tuples), pa.list_(pa.int64())), pa.array(list(bits), pa.list_(pa.int64()))],
-                    ["doc_id", "text_key", "size", "tuples", "bits"])
+                     pa.array(list(tuples), pa.list_(pa.int64())), pa.array(list(classes), pa.list_(pa.int64()))],
+                    ["doc_id", "text_key", "size", "tuples", "classes"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        sketch, "doc_id long, text_key binary, size long, tuples array<long>, bits array<long>")
+        sketch, "doc_id long, text_key binary, size long, tuples array<long>, classes array<long>")
 
 
 def _may_be_similar(left: str, right: str, similarity: float) -> Column:
-    """False only for pairs whose sizes or bits rule the similarity out.
+    """False only for pairs whose sketches rule the similarity out.
 
-    At the least similarity a tenth of the classes differ; four standard deviations are left as room.
+    At the least similarity, a known share of the classes differs; more than three standard deviations
+    are left as room.
     """
-    size = F.greatest(f"{left}.size", f"{right}.size")
-    different = sum((F.bit_count(F.col(f"{left}.bits")[i].bitwiseXOR(F.col(f"{right}.bits")[i]))
-                     for i in range(BITS // 64)), F.lit(0))
-    share = (1 - similarity) * 0.8
-    return (F.least(f"{left}.size", f"{right}.size") >= similarity * size) & (
-        different <= 6 + share * F.least(size, F.lit(BITS)))
+    union = F.greatest(f"{left}.size", f"{right}.size") * (2 / (1 + similarity))
+    expected = (1 - similarity) * CLASSES * (1 - F.exp(-union / CLASSES)) * 15 / 16
+    variance = expected * (similarity * F.least(F.lit(1.0), union / (2 * CLASSES)) + 1 / 16)
+
+    def differing(a: Column, b: Column) -> Column:
+        bits = a.bitwiseXOR(b)
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    different = F.aggregate(F.zip_with(f"{left}.classes", f"{right}.classes", differing), F.lit(0), lambda n, x: n + x)
+    return different <= expected + 3.5 * F.sqrt(variance)
+
+
+def _sizes_allow(left: str, right: str, similarity: float) -> Column:
+    return F.least(left, right) >= similarity * F.greatest(left, right)
 
 
 def align_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -130,30 +143,31 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sketches = written(sketch_documents(docs), "sketches")
     copies = sketches.groupBy("text_key").agg(
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("tuples").alias("tuples"),
-        F.first("bits").alias("bits")).drop("text_key")
+        F.first("classes").alias("classes")).drop("text_key")
     different = written(copies.where("size > 0"), "different-texts")
-    buckets = different.select("id", "size", "bits", F.explode("tuples").alias("tuple"))
-    groups = buckets.groupBy("tuple").agg(F.min(F.struct("id", "size", "bits")).alias("first"), F.count("*").alias("n"))
+    buckets = different.select("id", "size", F.explode("tuples").alias("tuple"))
+    groups = buckets.groupBy("tuple").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n"))
     members = written(buckets.join(groups.where("n > 1"), "tuple"), "groups")
 
     texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(
         members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "candidate-texts")
-    stars = members.select(F.struct("id", "size", "bits").alias("own"), "first").where(
-        (F.col("own.id") > F.col("first.id")) & _may_be_similar("own", "first", similarity))
-    links = written(align_pairs(stars.select(F.col("first.id").alias("left"), F.col("own.id").alias("right")).distinct(),
+    stars = members.where((F.col("id") > F.col("first.id")) & _sizes_allow("size", "first.size", similarity))
+    links = written(align_pairs(stars.select(F.col("first.id").alias("left"), F.col("id").alias("right")).distinct(),
                                 texts, similarity), "links")
-    found = components(links)
-    placed = members.join(found.withColumnRenamed("doc_id", "id"), "id", "left").select(
-        "tuple", F.struct("id", "size", "bits").alias("own"), F.coalesce("component", "id").alias("component"),
-        F.col("first.id").alias("first"))
-    first_class = placed.where("own.id = first").select("tuple", F.col("component").alias("first_class"))
-    placed = placed.join(first_class, "tuple").withColumn("apart", F.col("component") != F.col("first_class"))
-    left, right = placed.where("apart").alias("l"), placed.alias("r")
-    others = left.join(right, (F.col("l.tuple") == F.col("r.tuple")) & (F.col("l.component") != F.col("r.component"))
-                       & (~F.col("r.apart") | (F.col("l.own.id") < F.col("r.own.id")))
-                       & (F.col("r.own.id") != F.col("r.first")) & _may_be_similar("l.own", "r.own", similarity))
-    more = align_pairs(others.select(F.col("l.own.id").alias("left"), F.col("r.own.id").alias("right")).distinct(),
+    found = components(links).withColumnRenamed("doc_id", "id")
+    placed = written(members.join(found, "id", "left").select(
+        "tuple", "id", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("first")), "placed")
+    apart = (placed.join(placed.where("id = first").select("tuple", F.col("component").alias("first_component")), "tuple")
+             .withColumn("apart", F.col("component") != F.col("first_component")))
+    mixed = written(apart.join(apart.where("apart").select("tuple").distinct(), "tuple", "left_semi")
+                    .where("id != first").join(different, "id"), "mixed-groups")
+    pairs = mixed.where("apart").alias("l").join(mixed.alias("r"), (
+        F.col("l.tuple") == F.col("r.tuple")) & (F.col("l.component") != F.col("r.component"))
+        & (~F.col("r.apart") | (F.col("l.id") < F.col("r.id"))) & _sizes_allow("l.size", "r.size", similarity)
+        & _may_be_similar("l", "r", similarity)
+        & (F.array_min(F.array_intersect("l.tuples", "r.tuples")) == F.col("l.tuple")))
+    more = align_pairs(pairs.select(F.least("l.id", "r.id").alias("left"), F.greatest("l.id", "r.id").alias("right")),
                        texts, similarity)
     classes = components(links.unionByName(more))
 

@@ -23,8 +23,14 @@ from starlens.llm.blocks import Block, byte_table, ranges
 from starlens.llm.token_pieces import PieceTokens, tokenize
 from starlens.session import new_run_folder
 
-BLANK = byte_table((0x09, 0x0D), (0x20, 0x20))
+# The kind of each byte. Bytes of non-ASCII characters may be letters, digits, signs or white space, and a
+# bar may belong to a token like <|endoftext|>.
+SIGN, BLANK, LETTER, DIGIT, QUOTE, OTHER = range(6)
+KINDS = np.select([byte_table((0x09, 0x0D), (0x20, 0x20)), byte_table((0x41, 0x5A), (0x61, 0x7A)),
+                   byte_table((0x30, 0x39)), byte_table((0x27, 0x27)), byte_table((0x7C, 0x7C), (0x80, 0xFF))],
+                  [BLANK, LETTER, DIGIT, QUOTE, OTHER], SIGN).astype(np.uint8)
 END_ID = 0
+ENCODED_AT_ONCE = 4000  # pieces; the tokenizer's results are far larger than their ids
 BLOCK_IDS = 1 << 18  # ids in one block of a file, at least, but for the last
 
 # For each control byte: the length of its four numbers, and where they begin.
@@ -55,18 +61,21 @@ def unpack(controls: bytes, data: bytes, count: int) -> np.ndarray:
     return wide & KEPT_BITS[CONTROL_LENGTHS[codes].ravel()[:count] - 1]
 
 
-def blank_cuts(block: Block) -> np.ndarray:
-    """Places before white space that follows a character that isn't white space.
+def word_cuts(block: Block) -> np.ndarray:
+    """Places where the tokenizer's own words surely begin.
 
-    The tokenizer's own words begin there. Non-ASCII white space is rare: after characters whose
-    UTF-8 form looks like one of those, no cut is made.
+    These are before white space that follows something else, and between ASCII letters, digits and
+    signs; an apostrophe may begin a word like ``'ll``, so nothing is cut after it. Non-ASCII white
+    space is rare: after characters whose UTF-8 form looks like one of those, no cut is made. Nor is one
+    made beside a bar, since added tokens like ``<|endoftext|>`` have them.
     """
-    data = block.data
-    at = np.flatnonzero(BLANK[data])
-    at = at[at > 2]
-    before, second, third = data[at - 1], data[at - 2], data[at - 3]
-    unsure = (before >= 0x80) & ((second == 0xC2) | (third >= 0xE1) & (third <= 0xE3))
-    return at[~BLANK[before] & ~unsure]
+    kinds = KINDS[block.data]
+    at = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    own, before = kinds[at], kinds[at - 1]
+    second, third = block.data[np.maximum(at - 2, 0)], block.data[np.maximum(at - 3, 0)]
+    unsure = (before == OTHER) & ((second == 0xC2) | (third >= 0xE1) & (third <= 0xE3) | (at < 3))
+    plain = (before != BLANK) & (before != QUOTE) & (before != OTHER) & (own != OTHER)
+    return at[(own == BLANK) & ~unsure | plain & ~((before == SIGN) & (own == QUOTE))]
 
 
 def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -79,7 +88,8 @@ def _piece_tokens(tokenizer: str) -> PieceTokens:
     loaded = Tokenizer.from_str(tokenizer)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in loaded.encode_batch(pieces, add_special_tokens=False)]
+        ids = [e.ids for i in range(0, len(pieces), ENCODED_AT_ONCE) for e in loaded.encode_batch_fast(
+            pieces[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
         counts = np.array([len(i) for i in ids], np.int64)
         return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
@@ -95,7 +105,7 @@ def tokenize_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         tokens = _piece_tokens(tokenizer)
         for batch in batches:
             at = 0
-            for block, ids, counts in tokenize(batch.column("text"), blank_cuts, tokens):
+            for block, ids, counts in tokenize(batch.column("text"), word_cuts, tokens):
                 ends = np.cumsum(counts)
                 packed = [pack(ids[a:b]) for a, b in zip(ends - counts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
