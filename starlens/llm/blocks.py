@@ -13,9 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
 
+# Put before the names of a table's own columns while an operator adds some for its work.
+OWN = "own "
+
 # ASCII letters in lower case; every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -166,3 +170,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all given ranges one after another."""
     before = np.cumsum(lengths) - lengths
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Rename all columns but text and doc_id, so that columns added to them can't clash."""
+    return docs.withColumnsRenamed({c: OWN + c for c in docs.columns if c not in ("text", "doc_id")})
+
+
+def put_back(docs: DataFrame) -> DataFrame:
+    """The columns that ``set_aside`` had, under their names; added ones go."""
+    own = [c for c in docs.columns if c in ("text", "doc_id") or c.startswith(OWN)]
+    return docs.select(own).withColumnsRenamed({c: c.removeprefix(OWN) for c in own})

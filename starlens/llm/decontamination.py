@@ -167,7 +167,8 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, drop_share: flo
     A document goes if more than ``drop_share`` of its words are hit; else the hit runs of words are
     cut from its text. Columns stay as they are, and n_chars follows the new text.
     """
-    kept = docs.columns
+    apart = blocks.set_aside(docs)
+    kept = apart.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +183,10 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, drop_share: flo
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in kept], kept)
 
-    found = find_benchmark_text(docs, benchmark)
+    found = find_benchmark_text(apart, benchmark)
     hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    cleaned = found.where(hit <= drop_share * F.col("n_words")).mapInArrow(cut, schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in apart.schema.fields)
+    cleaned = blocks.put_back(found.where(hit <= drop_share * F.col("n_words")).mapInArrow(cut, schema))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

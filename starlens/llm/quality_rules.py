@@ -188,7 +188,8 @@ def judge_quality(counted: DataFrame, cutoffs: dict[tuple[str, str], float]) ->
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with the columns of ``docs``."""
     counts = written(count_text(docs.select("doc_id", "text"), keep_text=False), "quality-counts")
-    return judge_quality(count_text(docs), safe_cutoffs(counts, labels)).where("kept").select(*docs.columns)
+    judged = judge_quality(count_text(blocks.set_aside(docs)), safe_cutoffs(counts, labels))
+    return blocks.put_back(judged.where("kept"))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
