@@ -76,8 +76,8 @@ def percent_text(part: ColumnLike, whole: ColumnLike) -> Column:
     return F.when(w != 0, F.concat(F.call_function("format_number", pct, F.lit("0.##")), F.lit("%")))
 
 
-def band(value: ColumnLike, rules: Sequence[tuple[Column, str]], otherwise: str) -> Column:
-    """Label a value by the first matching rule; anything else, NULL included, gets ``otherwise``."""
+def band(rules: Sequence[tuple[Column, str]], otherwise: str) -> Column:
+    """Label by the first matching rule; anything else, NULL included, gets ``otherwise``."""
     expr = None
     for cond, label in rules:
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
@@ -94,7 +94,7 @@ def range_bands(value: ColumnLike, below: tuple[float, str],
     v = col(value)
     rules = [(v < below[0], below[1])]
     rules += [(v.between(low, high), label) for low, high, label in ranges]
-    return band(v, rules, otherwise)
+    return band(rules, otherwise)
 
 
 # Cost bands of the product catalogue, checked in this order.
@@ -131,17 +131,24 @@ def customer_segment(lifespan: ColumnLike, total_sales: ColumnLike,
                      min_months: int = 12, vip_above: int = 5000) -> Column:
     """'VIP' for long-standing big spenders, 'Regular' for other long-standing buyers, else 'New'."""
     life, sales = col(lifespan), col(total_sales)
-    return band(life, [((life >= min_months) & (sales > vip_above), "VIP"),
-                       ((life >= min_months) & (sales <= vip_above), "Regular")], "New")
+    return band([((life >= min_months) & (sales > vip_above), "VIP"),
+                 ((life >= min_months) & (sales <= vip_above), "Regular")], "New")
+
+
+def buyer_segment(lifespan: ColumnLike, total_sales: ColumnLike,
+                  min_months: int = 12, vip_above: int = 5000) -> Column:
+    """The report's segment: long-standing buyers are 'VIP' or else 'Regular', even with unknown spend."""
+    life, sales = col(lifespan), col(total_sales)
+    return band([((life >= min_months) & (sales > vip_above), "VIP"), (life >= min_months, "Regular")], "New")
 
 
 def product_segment(total_sales: ColumnLike, high_above: int = 50000, mid_from: int = 10000) -> Column:
     """Revenue tier of a product: 'High Performer', 'Mid-Range' or 'Low Performer' (NULL included)."""
     s = col(total_sales)
-    return band(s, [(s > high_above, "High Performer"), (s >= mid_from, "Mid-Range")], "Low Performer")
+    return band([(s > high_above, "High Performer"), (s >= mid_from, "Mid-Range")], "Low Performer")
 
 
 def change_label(diff: ColumnLike, up: str, down: str, same: str) -> Column:
     """Label the sign of a difference; zero and NULL give ``same``."""
     d = col(diff)
-    return band(d, [(d > 0, up), (d < 0, down)], same)
+    return band([(d > 0, up), (d < 0, down)], same)

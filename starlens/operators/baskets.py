@@ -10,7 +10,7 @@ basket. Larger sets use Spark's parallel FP-growth.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,21 @@ def order_count(sales: DataFrame):
     return sales.agg(F.count_distinct("order_number")).scalar()
 
 
+def lift(together: str, a: str, b: str, orders: Column) -> Column:
+    """How many times more often two products meet than by chance; in doubles, since products of counts overflow."""
+    return F.col(together).cast("double") / F.col(a) * (orders / F.col(b))
+
+
 def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Pairs of products in at least ``min_orders`` baskets, with support, confidence and lift."""
     items = basket_items(sales)
     counts = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
     frequent = counts.where(F.col("orders") >= min_orders)
     kept = items.join(frequent.select("product_key"), "product_key", "left_semi")
-    a = kept.select("order_number", F.col("product_key").alias("product_key_a"))
-    b = kept.select("order_number", F.col("product_key").alias("product_key_b"))
-    together = (a.join(b, "order_number").where(F.col("product_key_a") < F.col("product_key_b"))
+    baskets = kept.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
+    pairs = F.flatten(F.transform("items", lambda a: F.transform(
+        F.filter("items", lambda b: b > a), lambda b: F.struct(a.alias("product_key_a"), b.alias("product_key_b")))))
+    together = (baskets.select(F.inline(pairs))
                 .groupBy("product_key_a", "product_key_b").agg(F.count(F.lit(1)).alias("orders_together"))
                 .where(F.col("orders_together") >= min_orders))
     n = order_count(sales)
@@ -43,7 +49,7 @@ def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
             .select("product_key_a", "product_key_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together") / n).alias("support"),
                     (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_b"),
-                    (F.col("orders_together") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
+                    lift("orders_together", "orders_a", "orders_b", n).alias("lift")))
 
 
 def frequent_sets(sales: DataFrame, min_support: float = 0.005) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import written
+
 
 def ordering(measure: str, keys: Sequence[str], descending: bool = True) -> list[Column]:
     """Measure first (descending: NULL last; ascending: NULL first), then the keys ascending, NULL first."""
@@ -78,10 +80,10 @@ def count_below(df: DataFrame, value: Column, out: str, total: str = "_n", parts
     hist = df.where(value.isNotNull()).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     ranged = hist.repartitionByRange(parts, "_v").withColumn("_part", F.spark_partition_id())
     earlier = Window.partitionBy("_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    # The range numbering feeds two branches below; checkpointing it (to the shared
-    # checkpoint folder) fixes one numbering for both and reads the input once.
-    ranged = (ranged.withColumn("_local", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-              .withColumn("_part_c", F.sum("_c").over(Window.partitionBy("_part")))).checkpoint()
+    # The range numbering feeds two branches below; writing it to the shared folder
+    # fixes one numbering for both and reads the input once.
+    ranged = written(ranged.withColumn("_local", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+                     .withColumn("_part_c", F.sum("_c").over(Window.partitionBy("_part"))), "value-histogram")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.select("_part", "_part_c").distinct()
                .withColumn("_offset", F.coalesce(F.sum("_part_c").over(before), F.lit(0)))

@@ -6,8 +6,8 @@ aggregated per fact key (sums, first and last date, exact distinct counts), so a
 hot customer or product is collapsed by partial aggregation before any shuffle on
 the key, and the dimension join sees one row per key. A report group always
 carries the dimension key, so its distinct counts are the key's own; only the one
-group of unmatched keys spans several keys, and its distinct counts are taken
-directly over those lines.
+group of unmatched keys spans several keys. Its sums come from the per-key totals
+too, and its distinct counts from the lines or pairs that match no dimension row.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import (age_group, as_of_date, customer_segment, full_name, month_diff,
+from starlens.functions.columns import (age_group, as_of_date, buyer_segment, full_name, month_diff,
                                         product_segment, year_diff)
 from starlens.model import Star
 
@@ -39,8 +39,12 @@ def _line_measures(other_key: str) -> list[Column]:
 
 
 def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str,
-                  group_cols: Sequence[Column]) -> DataFrame:
-    """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines."""
+                  group_cols: Sequence[Column], small_dim: bool = False) -> DataFrame:
+    """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines.
+
+    With ``small_dim`` the dimension is a catalogue that Spark can broadcast, so lines are matched where they
+    are. Else distinct pairs are formed before they are shuffled on the key.
+    """
     keyed = dated.groupBy(F.col(key).alias(FACT_KEY)).agg(*_line_measures(other_key))
     groups = dim.select(F.col(key).alias("_dim_key"), *group_cols)
     names = groups.columns[1:]
@@ -51,14 +55,24 @@ def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str,
                     F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others"),
                     F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n")))
     # Keys with no dimension row, and the NULL key, which never matches.
-    unmatched_keys = (keyed.select(FACT_KEY)
-                      .join(dim.select(key), F.col(FACT_KEY) == F.col(key), "left_anti"))
-    unmatched = (dated.join(unmatched_keys, F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi")
-                 .agg(*_line_measures(other_key), F.count(F.lit(1)).alias("_lines"))
-                 .where(F.col("_lines") > 0)
+    known = dim.select(F.col(key).alias("_dim_key"))
+    if small_dim:
+        counts = (dated.join(known, F.col(key) == F.col("_dim_key"), "left_anti")
+                  .agg(F.struct(F.count_distinct("order_number").alias("orders"),
+                                F.count_distinct(other_key).alias("others"))).scalar())
+        orders, others = counts["orders"], counts["others"]
+    else:
+        orders, others = (dated.select(key, c).distinct().join(known, F.col(key) == F.col("_dim_key"), "left_anti")
+                          .agg(F.count_distinct(c)).scalar() for c in ("order_number", other_key))
+    unmatched = (keyed.join(known, F.col(FACT_KEY) == F.col("_dim_key"), "left_anti")
+                 .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"),
+                      F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+                      F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n"),
+                      F.count(F.lit(1)).alias("_keys"))
+                 .where(F.col("_keys") > 0)
                  .select(*[F.lit(None).cast(dict(groups.dtypes)[n]).alias(n) for n in names],
                          "total_sales", "total_quantity", "first_order", "last_order",
-                         "total_orders", "total_others", "ratio_sum", "ratio_n"))
+                         orders.alias("total_orders"), others.alias("total_others"), "ratio_sum", "ratio_n"))
     return matched.unionByName(unmatched)
 
 
@@ -85,7 +99,7 @@ def customer_report(star: Star, as_of=None) -> DataFrame:
     return (totals.withColumn("lifespan", lifespan)
             .select("customer_key", "customer_number", "customer_name", "age",
                     age_group("age").alias("age_group"),
-                    customer_segment("lifespan", "total_sales").alias("customer_segment"),
+                    buyer_segment("lifespan", "total_sales").alias("customer_segment"),
                     "last_order",
                     month_diff("last_order", ref).alias("recency"),
                     "total_orders", "total_sales", "total_quantity",
@@ -100,7 +114,7 @@ def product_report(star: Star, as_of=None) -> DataFrame:
     ref = as_of_date(as_of)
     groups = [F.col("product_key"), F.col("product_name"), F.col("category"), F.col("subcategory"),
               F.col("cost").alias("product_cost")]
-    totals = entity_totals(star.dated_sales, star.products, "product_key", "customer_key", groups)
+    totals = entity_totals(star.dated_sales, star.products, "product_key", "customer_key", groups, small_dim=True)
     per_order, per_month = _averages("total_sales", "total_orders", "lifespan")
     avg_price = F.round(F.col("ratio_sum") / F.col("ratio_n"), 1)
     return (totals.withColumn("lifespan", month_diff("first_order", "last_order"))

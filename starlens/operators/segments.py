@@ -15,6 +15,7 @@ from starlens.functions.columns import (age_group, as_of_date, cost_range, custo
                                         month_start, year_diff)
 from starlens.model import Star
 from starlens.operators.ranking import count_below
+from starlens.session import written
 
 FACT_KEY = "_fact_key"
 
@@ -95,14 +96,15 @@ def rfm_scores(sales: DataFrame, as_of=None, buckets: int = 5) -> DataFrame:
     A score is ``1 + floor(buckets * below / N)`` where ``below`` counts customers
     with a strictly worse value, so ties share a score. The counts come from a
     distributed prefix sum over the value histogram, never from one global sort.
-    The per-customer figures are checkpointed, so the sales lines are read once
+    The per-customer figures are written to the shared folder, so the sales lines are read once
     for all three rankings.
     """
     ref = as_of_date(as_of)
-    per_key = (buyer_activity(sales).groupBy("customer_key")
-               .agg(month_diff(F.max("order_date"), ref).alias("recency_months"),
-                    F.count_distinct("order_number").alias("frequency"),
-                    F.sum(F.coalesce("sales_amount", F.lit(0))).alias("monetary"))).checkpoint()
+    per_key = written(
+        buyer_activity(sales).groupBy("customer_key")
+        .agg(month_diff(F.max("order_date"), ref).alias("recency_months"),
+             F.count_distinct("order_number").alias("frequency"),
+             F.sum(F.coalesce("sales_amount", F.lit(0))).alias("monetary")), "customer-figures")
     # Lower recency is better, so recency is ranked by its negation.
     scored = count_below(per_key, F.col("frequency"), "_f_below")
     scored = count_below(scored, F.col("monetary"), "_m_below")

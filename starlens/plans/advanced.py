@@ -23,7 +23,7 @@ def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
     orders = (read_table(spark, folder, "fact_sales").where(F.col("order_number").isNotNull())
               .groupBy("order_number").agg(F.sum("sales_amount").alias("value")))
     v = F.col("value")
-    label = band(v, [(v.isNull(), "Unknown")] + [(v >= low, name) for low, name in ORDER_VALUE_BANDS],
+    label = band([(v.isNull(), "Unknown")] + [(v >= low, name) for low, name in ORDER_VALUE_BANDS],
                  "Below 100")
     return (orders.groupBy(label.alias("value_band"))
             .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("value").alias("total_sales"))

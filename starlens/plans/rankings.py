@@ -39,14 +39,20 @@ def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def customers_fewest_orders(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    """Buyers with the fewest distinct orders, from distinct (customer, order) pairs."""
+    """Buyers with the fewest distinct orders, counted per key before customers are joined.
+
+    Keys without a customer form one group; its orders are counted over all of them.
+    """
     star = Star.read(spark, folder)
     pairs = star.sales.select(F.col("customer_key").alias(FACT_KEY), "order_number").distinct()
-    dims = star.customers.select("customer_key", "first_name", "last_name")
-    counts = (pairs.join(dims, F.col(FACT_KEY) == F.col("customer_key"), "left")
-              .groupBy("customer_key", "first_name", "last_name")
-              .agg(F.count_distinct("order_number").alias("total_orders")))
-    return r.top_n(counts, "total_orders", ["customer_key", "first_name", "last_name"], n, descending=False)
+    dims = star.customers.select("customer_key", "first_name", "last_name").distinct()
+    counts = pairs.groupBy(FACT_KEY).agg(F.count("order_number").alias("total_orders"))
+    known = counts.join(dims, F.col(FACT_KEY) == F.col("customer_key")).drop(FACT_KEY)
+    unknown = (pairs.join(dims, F.col(FACT_KEY) == F.col("customer_key"), "left_anti")
+               .agg(F.count_distinct("order_number").alias("total_orders"), F.count(F.lit(1)).alias("_pairs"))
+               .where(F.col("_pairs") > 0).select("total_orders"))
+    return r.top_n(known.unionByName(unknown, allowMissingColumns=True)
+                   .select("customer_key", "first_name", "last_name", "total_orders"), "total_orders", ["customer_key", "first_name", "last_name"], n, descending=False)
 
 
 def top_products_by_category(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

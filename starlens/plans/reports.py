@@ -24,75 +24,3 @@ def report_products(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def product_segment_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return rep.segment_totals(rep.product_report(Star.read(spark, folder), as_of))
-
-
-REPORT_CUSTOMERS_SQL = """
-WITH base AS (
-  SELECT f.order_number, f.product_key, f.order_date, f.sales_amount, f.quantity,
-         c.customer_key, c.customer_number,
-         coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS customer_name,
-         CAST(year(current_date) - year(c.birthdate) AS INTEGER) AS age
-  FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
-  WHERE f.order_date IS NOT NULL),
-agg AS (
-  SELECT customer_key, customer_number, customer_name, age,
-         CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders,
-         CAST(sum(sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(quantity) AS BIGINT) AS total_quantity,
-         CAST(count(DISTINCT product_key) AS BIGINT) AS total_products,
-         max(order_date) AS last_order,
-         CAST(12 * (year(max(order_date)) - year(min(order_date))) + month(max(order_date)) - month(min(order_date))
-              AS INTEGER) AS lifespan
-  FROM base GROUP BY 1, 2, 3, 4)
-SELECT customer_key, customer_number, customer_name, age,
-       CASE WHEN age < 18 THEN 'Under 18' WHEN age BETWEEN 18 AND 25 THEN '18-25'
-            WHEN age BETWEEN 26 AND 40 THEN '25-40' WHEN age BETWEEN 41 AND 65 THEN '40-65'
-            ELSE 'Over 65' END AS age_group,
-       CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
-            WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment,
-       last_order,
-       CAST(12 * (year(current_date) - year(last_order)) + month(current_date) - month(last_order) AS INTEGER)
-         AS recency,
-       total_orders, total_sales, total_quantity, total_products, lifespan,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_value,
-       CAST(CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS BIGINT) AS avg_monthly_spend
-FROM agg
-"""
-
-_PRODUCT_REPORT = """
-WITH base AS (
-  SELECT f.order_number, f.customer_key, f.order_date, f.sales_amount, f.quantity,
-         p.product_key, p.product_name, p.category, p.subcategory, p.cost AS product_cost
-  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
-  WHERE f.order_date IS NOT NULL),
-agg AS (
-  SELECT product_key, product_name, category, subcategory, product_cost,
-         max(order_date) AS last_sale,
-         CAST(12 * (year(max(order_date)) - year(min(order_date))) + month(max(order_date)) - month(min(order_date))
-              AS INTEGER) AS lifespan,
-         CAST(count(DISTINCT order_number) AS BIGINT) AS total_orders,
-         CAST(sum(sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(quantity) AS BIGINT) AS total_quantity,
-         CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers,
-         round(avg(CASE WHEN quantity <> 0 THEN CAST(sales_amount AS DOUBLE) / quantity END), 1)
-           AS avg_selling_price
-  FROM base GROUP BY 1, 2, 3, 4, 5)
-SELECT product_key, product_name, category, subcategory, product_cost, last_sale,
-       CAST(12 * (year(current_date) - year(last_sale)) + month(current_date) - month(last_sale) AS INTEGER)
-         AS recency_in_months,
-       CASE WHEN total_sales > 50000 THEN 'High Performer' WHEN total_sales >= 10000 THEN 'Mid-Range'
-            ELSE 'Low Performer' END AS product_segment,
-       lifespan, total_orders, total_sales, total_quantity, total_customers, avg_selling_price,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_revenue,
-       CAST(CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS BIGINT)
-         AS avg_monthly_revenue
-FROM agg
-"""
-
-REPORT_PRODUCTS_SQL = _PRODUCT_REPORT
-
-PRODUCT_SEGMENT_COUNTS_SQL = f"""
-SELECT product_segment, CAST(count(product_key) AS BIGINT) AS total_products,
-       CAST(sum(total_sales) AS BIGINT) AS total_sales
-FROM ({_PRODUCT_REPORT}) GROUP BY 1 ORDER BY total_products DESC
-"""

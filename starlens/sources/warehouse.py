@@ -4,16 +4,17 @@ Each publication writes its tables into a fresh version folder, then appends one
 commit record that names the folder of every table. Readers take the newest
 commit, so they see all tables of one publication or all of the previous one,
 never a mix; a run that stops before its commit leaves the previous tables in
-place, and rerunning simply publishes again. Commit records are small JSON
+place, and rerunning simply publishes again. Publications may overlap: each
+builds on the newest commit at the time of its own, and replaces only the tables
+that it wrote. Commit records are small JSON
 files written by Spark itself, so any file system Spark can write to works.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -21,6 +22,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()),
     StructField("tables", MapType(StringType(), StringType())),
+    StructField("run", StringType()),
 ])
 
 
@@ -37,23 +39,40 @@ def read_or_none(spark: SparkSession, path: str, reader=None) -> DataFrame | Non
 class Publication:
     """Tables being written for one commit; nothing is visible until ``commit``."""
 
-    def __init__(self, warehouse: Warehouse, version: str, base: Mapping[str, str]):
+    def __init__(self, warehouse: Warehouse, run: str, keep_others: bool = True):
         self.warehouse = warehouse
-        self.version = version
-        self.paths = dict(base)
+        self.run = run
+        self.keep_others = keep_others
+        self.paths: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table of this publication and return it read back from its files."""
-        path = f"{self.warehouse.root}/tables/{self.version}/{name}"
+        path = f"{self.warehouse.root}/tables/{self.run}/{name}"
         df.write.mode("overwrite").parquet(path)
         self.paths[name] = path
         return self.warehouse.spark.read.parquet(path)
 
     def commit(self) -> str:
+        """Make the written tables visible and return the version number.
+
+        Each commit takes the number after the newest one. If another run takes the same number first,
+        this one tries again on top of it; of two records under one number, the lower run name counts.
+        """
         spark = self.warehouse.spark
-        record = spark.createDataFrame([(self.version, self.paths)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.warehouse.root}/_commits/{self.version}")
-        return self.version
+        while True:
+            latest, tables = self.warehouse.newest_commit()
+            version = f"{int(latest or 0) + 1:020d}"
+            record = spark.createDataFrame(
+                [(version, (tables if self.keep_others else {}) | self.paths, self.run)], COMMIT_SCHEMA)
+            path = f"{self.warehouse.root}/_commits/{version}"
+            try:
+                record.coalesce(1).write.mode("errorifexists").json(path)
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                continue
+            if spark.read.schema(COMMIT_SCHEMA).json(path).agg(F.min("run")).first()[0] == self.run:
+                return version
 
 
 class Warehouse:
@@ -63,20 +82,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _latest(self) -> dict[str, str]:
+    def newest_commit(self) -> tuple[str | None, dict[str, str]]:
+        """The newest version and its table folders."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return {}
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None, {}
             raise
-        row = commits.orderBy(F.col("version").desc()).select("tables").first()
-        return dict(row["tables"]) if row else {}
+        row = commits.orderBy(F.col("version").desc(), "run").first()
+        return (row["version"], dict(row["tables"])) if row else (None, {})
+
+    def _latest(self) -> dict[str, str]:
+        return self.newest_commit()[1]
 
     def begin(self, keep_others: bool = True) -> Publication:
         """Start a publication; with ``keep_others`` the tables it does not rewrite stay as they are."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return Publication(self, version, self._latest() if keep_others else {})
+        return Publication(self, uuid.uuid4().hex, keep_others)
 
     def snapshot(self) -> dict[str, DataFrame]:
         """All tables of the newest commit, read from one consistent set of folders."""

@@ -238,3 +238,28 @@ def test_upsert_customers_by_hand(spark, scratch, landed_rows):
     assert Counter(tuple(r) for r in merged.collect()) == want
     again = loads.upsert_customers(Warehouse(spark, scratch), landed, base)
     assert Counter(tuple(r) for r in again.collect()) == want
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_overlapping_publications_both_count(spark, scratch, order):
+    wh = Warehouse(spark, scratch)
+    runs = [wh.begin(), wh.begin()]
+    for i, run in enumerate(runs):
+        run.write(f"table_{i}", spark.range(i + 1))
+    for i in order:
+        runs[i].commit()
+    assert {name: df.count() for name, df in wh.snapshot().items()} == {"table_0": 1, "table_1": 2}
+
+
+def test_very_long_and_doubly_ended_lines(spark):
+    """Lines made up to be hard on a pattern matcher: long quoted fields, many quotes and commas."""
+    product = '1,2,P1,"{}",C,Bikes,Road,Yes,5,Road,2024-01-01'
+    lines = {"long": product.format("x" * 100_000), "quotes": product.format('""' * 50_000), "commas": "," * 100_000,
+             "open": '1,"' + "x" * 100_000}
+    df = parse_lines(spark.createDataFrame(list(lines.items()), "name string, line string"), PRODUCTS_SCHEMA)
+    got = {r["name"]: (r["reason"], len(r["product_name"] or "")) for r in df.collect()}
+    assert got == {"long": (None, 100_000), "quotes": (None, 50_000), "commas": ("field_count", 0),
+                   "open": ("field_count", 0)}
+    sale = "SO1,1,1,2024-01-01,2024-01-02,2024-01-13,10,1,10"
+    ends = spark.createDataFrame([(sale + "\r",), (sale + "\r\r",), (sale + "\n",)], "line string")
+    assert [r["reason"] for r in parse_lines(ends, SALES_SCHEMA).collect()] == [None, "bad_value", "bad_value"]
