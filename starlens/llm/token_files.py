@@ -30,7 +30,6 @@ KINDS = np.select([byte_table((0x09, 0x0D), (0x20, 0x20)), byte_table((0x41, 0x5
                    byte_table((0x30, 0x39)), byte_table((0x27, 0x27)), byte_table((0x7C, 0x7C), (0x80, 0xFF))],
                   [BLANK, LETTER, DIGIT, QUOTE, OTHER], SIGN).astype(np.uint8)
 END_ID = 0
-ENCODED_AT_ONCE = 4000  # pieces; the tokenizer's results are far larger than their ids
 BLOCK_IDS = 1 << 18  # ids in one block of a file, at least, but for the last
 
 # For each control byte: the length of its four numbers, and where they begin.
@@ -88,8 +87,7 @@ def _piece_tokens(tokenizer: str) -> PieceTokens:
     loaded = Tokenizer.from_str(tokenizer)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for i in range(0, len(pieces), ENCODED_AT_ONCE) for e in loaded.encode_batch_fast(
-            pieces[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+        ids = [e.ids for e in loaded.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.array([len(i) for i in ids], np.int64)
         return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 

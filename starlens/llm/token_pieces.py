@@ -15,8 +15,9 @@ import pyarrow as pa
 from starlens.llm.blocks import Block, ranges, text_blocks
 
 BLOCK_BYTES = 4 << 20  # the larger a block, the fewer times a frequent piece is looked up
-MOST_PIECES = 400_000  # a task forgets what it knows beyond so many pieces or ids, and goes on
-MOST_IDS = 8_000_000
+AT_ONCE = 8000  # pieces given to the tokenizer; its results take far more memory than the ids
+MOST_PIECES = 200_000  # a task forgets what it knows beyond so many pieces or ids, and goes on
+MOST_IDS = 4_000_000
 
 
 class PieceTokens:
@@ -37,7 +38,8 @@ class PieceTokens:
             self._forget()
         new = [p for p in dict.fromkeys(pieces) if p not in self.places]
         if new:
-            ids, counts = self.encode(new)
+            encoded = [self.encode(new[i:i + AT_ONCE]) for i in range(0, len(new), AT_ONCE)]
+            ids, counts = (np.concatenate(parts) for parts in zip(*encoded, strict=True))
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
