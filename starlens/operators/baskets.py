@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.session import written
+
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """Distinct (order_number, product_key) pairs with both present."""
@@ -74,3 +76,26 @@ def frequent_sets(sales: DataFrame, min_support: float = 0.005) -> DataFrame:
                     F.size("items").alias("set_size"),
                     F.col("freq").cast("long").alias("orders"),
                     (F.col("freq") / F.lit(n)).alias("support")))
+
+
+def association_rules(sales: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
+    """Rules "who buys these products also buys those", of any size, from the frequent sets.
+
+    Each frequent set is split in every way into antecedent and consequent. Both parts are frequent
+    themselves, so their own counts are looked up among the sets. Work grows with the number of frequent
+    sets, not with the orders.
+    """
+    sets = written(frequent_sets(sales, min_support), "frequent-sets")
+    both = sets.where("set_size > 1").select("products", "orders", "support", F.explode(F.sequence(
+        F.lit(1).cast("long"), (F.pow(F.lit(2), "set_size") - 2).cast("long"))).alias("part"))
+
+    def members(bit: int) -> Column:
+        return F.filter("products", lambda product, i: F.getbit("part", i) == bit)
+
+    split = both.select(members(1).alias("antecedent"), members(0).alias("consequent"), "orders", "support")
+    before = sets.select(F.col("products").alias("antecedent"), F.col("orders").alias("antecedent_orders"))
+    after = sets.select(F.col("products").alias("consequent"), F.col("support").alias("consequent_support"))
+    confidence = F.col("orders") / F.col("antecedent_orders")
+    return (split.join(before, "antecedent").join(after, "consequent").where(confidence >= min_confidence)
+            .select("antecedent", "consequent", "orders", "support", confidence.alias("confidence"),
+                    (confidence / F.col("consequent_support")).alias("lift")))

@@ -126,3 +126,23 @@ def revenue_rollup(star: Star) -> DataFrame:
              .otherwise("total"))
     return rolled.select(level.alias("grouping_level"), "category", "subcategory",
                          F.col("total_sales").cast("long"), F.col("total_quantity").cast("long"))
+
+
+def margins_by_product(star: Star) -> DataFrame:
+    """Revenue, cost, gross profit and margin per product row; sales of unknown products form one row.
+
+    Lines are summed per product key before the catalogue is joined. Only lines with an amount, a quantity
+    and a known cost count toward cost and profit.
+    """
+    complete = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    keyed = star.sales.groupBy(F.col("product_key").alias("_key")).agg(
+        F.sum("sales_amount").alias("_sales"), F.sum(F.when(complete, F.col("sales_amount"))).alias("_costed"),
+        F.sum(F.when(complete, F.col("quantity"))).alias("_units"))
+    columns = ["product_key", "product_name", "category", "subcategory", "product_cost"]
+    catalogue = star.products.withColumnRenamed("cost", "product_cost").select(columns)
+    totals = keyed.join(catalogue, F.col("_key") == F.col("product_key"), "left").groupBy(columns).agg(
+        F.sum("_sales").alias("total_sales"),
+        F.sum(F.when(F.col("product_cost").isNotNull(), F.col("_costed"))).alias("costed_sales"),
+        F.sum(F.col("_units") * F.col("product_cost")).alias("total_cost"))
+    return (totals.withColumn("gross_profit", F.col("costed_sales") - F.col("total_cost"))
+            .withColumn("margin", share_fraction("gross_profit", "costed_sales")))

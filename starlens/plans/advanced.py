@@ -50,6 +50,11 @@ def approx_top_products(spark: SparkSession, folder: str, phi: float = 0.01) ->
     return sketches.heavy_hitters(read_table(spark, folder, "fact_sales"), "product_key", phi)
 
 
+def basket_rules(spark: SparkSession, folder: str, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
+    """Association rules between products bought in one order, with support, confidence and lift."""
+    return baskets.association_rules(read_table(spark, folder, "fact_sales"), min_support, min_confidence)
+
+
 ORDER_VALUE_BANDS_SQL = """
 WITH o AS (SELECT order_number, sum(sales_amount) AS value FROM fact_sales
            WHERE order_number IS NOT NULL GROUP BY order_number)

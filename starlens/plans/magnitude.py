@@ -114,6 +114,11 @@ def subcategory_share_in_category(spark: SparkSession, folder: str) -> DataFrame
             .orderBy(F.col("category").asc_nulls_first(), F.col("total_sales").desc_nulls_last()))
 
 
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross profit and margin of every sold product, from its sales lines and unit cost."""
+    return m.margins_by_product(Star.read(spark, folder))
+
+
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return m.revenue_rollup(Star.read(spark, folder))
 
@@ -264,3 +269,18 @@ FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
 WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
 """
+
+PRODUCT_MARGINS_SQL = """
+WITH lines AS (
+  SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost AS product_cost, f.sales_amount, f.quantity,
+         f.sales_amount IS NOT NULL AND f.quantity IS NOT NULL AND p.cost IS NOT NULL AS costed
+  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key)
+SELECT product_key, product_name, category, subcategory, product_cost,
+       CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(sales_amount) FILTER (costed) AS BIGINT) AS costed_sales,
+       CAST(sum(quantity * product_cost) FILTER (costed) AS BIGINT) AS total_cost,
+       CAST(sum(sales_amount - quantity * product_cost) FILTER (costed) AS BIGINT) AS gross_profit,
+       CAST(sum(sales_amount - quantity * product_cost) FILTER (costed) AS DOUBLE)
+         / nullif(sum(sales_amount) FILTER (costed), 0) AS margin
+FROM lines GROUP BY ALL
+"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from conftest import rows_of, sample_folder
 from starlens.functions.columns import buyer_segment, cost_range
-from starlens.operators.baskets import lift
+from starlens.operators.baskets import association_rules, lift
 from starlens.plans import reports
 
 AS_OF = datetime.date(2026, 1, 15)
@@ -101,3 +102,21 @@ def test_cost_bands_at_their_bounds(spark):
 def test_lift_of_very_large_counts(spark):
     rows = spark.range(1).selectExpr("200000000L as t", "1000000000L as a", "2000000000L as b", "100000000000L as n")
     assert rows.select(lift("t", "a", "b", rows["n"])).first()[0] == pytest.approx(10.0)
+
+
+def test_rules_match_brute_force(spark):
+    baskets = {"a": {1, 2, 3}, "b": {1, 2}, "c": {1, 3}, "d": {2}, "e": {1, 2, 3}, "f": set()}
+    lines = [(order, product) for order, items in baskets.items() for product in items or {None}]
+    sales = spark.createDataFrame(lines + lines[:2], "order_number string, product_key long")
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.orders, r.support, r.confidence, r.lift)
+           for r in association_rules(sales, 0.3, 0.7).collect()}
+    parts = [set(c) for n in (1, 2, 3) for c in combinations((1, 2, 3), n)]
+    count = {tuple(sorted(p)): sum(p <= items for items in baskets.values()) for p in parts}
+    want = {}
+    for a in parts:
+        for b in parts:
+            both = count.get(tuple(sorted(a | b)), 0)
+            x, y = tuple(sorted(a)), tuple(sorted(b))
+            if not a & b and both >= 0.3 * 6 and both / count[x] >= 0.7:
+                want[x, y] = (both, both / 6, both / count[x], both / count[x] / (count[y] / 6))
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
