@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import blocks
+from starlens.session import written
 
 WINDOW = 10
 PASS_BYTES = 4 << 20  # text of the benchmark items that one pass over the documents looks for
 
+FOUND = ("n_words", "hits", "items")
 HITS = "n_words long, hits array<struct<first: long, last: long, start: long, end: long>>, items array<string>"
 
 
@@ -71,16 +72,22 @@ class WindowSet:
 def _scan(docs: DataFrame, items: list[tuple[str, str]], width: int) -> DataFrame:
     """Add to each document its number of words, its hit runs of words and the items found.
 
-    A hit run has its first and last word and its place in the text in bytes.
+    A hit run has its first and last word and its place in the text in bytes. What an earlier scan
+    found stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(items)
-    kept = docs.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    kept = [c for c in docs.columns if c not in FOUND]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name in kept)
+
+    def earlier(batch: pa.RecordBatch, block: blocks.Block) -> Iterator[tuple[int, list[dict], list[str]]]:
+        if "hits" in batch.schema.names:
+            hits, names = (batch.column(c).slice(block.first, len(block)).to_pylist() for c in ("hits", "items"))
+            yield from ((i, runs, names[i]) for i, runs in enumerate(hits) if runs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = WindowSet(shared.value, width)
         for batch in batches:
-            counts, hits, names = [], [], []
+            counts, hits, item_ids = [], [], []
             for block in blocks.text_blocks(batch.column("text")):
                 words = blocks.find_spans(block, blocks.WORD_BYTES)
                 hit = np.zeros(len(words) + 1, dtype=np.int64)
@@ -89,6 +96,11 @@ def _scan(docs: DataFrame, items: list[tuple[str, str]], width: int) -> DataFram
                     hit[start] += 1
                     hit[start + size] -= 1
                     found[int(np.searchsorted(words.first, start, side="right")) - 1] |= items
+                for i, runs, names in earlier(batch, block):
+                    found[i] |= set(names)
+                    for run in runs:
+                        hit[words.first[i] + run["first"]] += 1
+                        hit[words.first[i] + run["last"] + 1] -= 1
                 covered = np.cumsum(hit[:-1]) > 0
                 for i, count in enumerate(words.counts.tolist()):
                     runs = []
@@ -100,11 +112,11 @@ def _scan(docs: DataFrame, items: list[tuple[str, str]], width: int) -> DataFram
                                 for a, b in edges.reshape(-1, 2).tolist()]
                     counts.append(count)
                     hits.append(runs)
-                    names.append(sorted(found.get(i, ())))
+                    item_ids.append(sorted(found.get(i, ())))
             run = pa.struct([(name, pa.int64()) for name in ("first", "last", "start", "end")])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(hits, pa.list_(run)),
-                 pa.array(names, pa.list_(pa.string()))], [*kept, "n_words", "hits", "items"])
+                 pa.array(item_ids, pa.list_(pa.string()))], [*kept, *FOUND])
 
     return docs.mapInArrow(scan, f"{schema}, {HITS}")
 
@@ -114,38 +126,21 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIND
     """Add n_words, hits and items to ``docs``: the words that stand in any window of a benchmark item.
 
     ``docs`` needs text and must not have the three new columns; ``benchmark`` has item_id and text.
-    Items are spread over passes of at most about ``pass_bytes`` of text, each broadcast to one scan of
-    the documents. Null texts have no words, null item_ids are an item named by an empty string, and
-    repeated items count once. With no benchmark, nothing is hit. When several passes are needed, rows
-    of ``docs`` that are equal in every column come out once.
+    Items are spread over passes of at most about ``pass_bytes`` of text. Each pass is broadcast to one
+    scan of the documents, which adds to what the pass before it left in the shared folder. Null texts
+    have no words, null item_ids are an item named by an empty string, and repeated items count once.
+    With no benchmark, nothing is hit.
     """
     texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where(
         F.length("text") > 0).distinct()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // pass_bytes
-    found = []
+    found = docs
     for i in range(passes):
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        found.append(_scan(docs, [(r.item_id, r.text) for r in part.toLocalIterator()], width))
-    if passes == 1:
-        return found[0]
-    together = reduce(DataFrame.union, found).groupBy(*docs.columns).agg(
-        F.first("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return together.withColumn("hits", _merge_runs(F.col("hits")))
-
-
-def _merge_runs(runs):
-    """Join overlapping or adjacent runs of a sorted array."""
-    def add(done, run):
-        before = F.element_at(done, -1)
-        joined = F.struct(before["first"].alias("first"), F.greatest(before["last"], run["last"]).alias("last"),
-                          before["start"].alias("start"), F.greatest(before["end"], run["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (run["first"] <= F.try_element_at(done, F.lit(-1))["last"] + 1),
-                      F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))
-                      ).otherwise(F.concat(done, F.array(run)))
-    empty = F.array().cast("array<struct<first: long, last: long, start: long, end: long>>")
-    return F.aggregate(runs, empty, add)
+        found = _scan(written(found, "benchmark-pass") if i else found,
+                      [(r.item_id, r.text) for r in part.toLocalIterator()], width)
+    return found
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
