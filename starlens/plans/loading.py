@@ -57,6 +57,10 @@ def upsert_customers(spark: SparkSession, folder: str, warehouse: str | None = N
                                   read_table(spark, folder, "dim_customers"))
 
 
+def clean_star(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return loads.clean_star(_warehouse(spark, warehouse), Star.read(spark, folder))
+
+
 
 def parsed_feed_sql(feed: str, first_delivery_only: bool = True) -> str:
     """SQL of a feed's well-formed data lines, typed by the feed's schema, with file and line number."""

@@ -183,3 +183,28 @@ def test_forecast_holdout_error_is_small_on_the_sample(spark):
     errors = {r["category"]: r["mape"] for r in learning.holdout_error(star, 6).collect()}
     assert errors and all(e is not None for e in errors.values())
     assert sorted(errors.values())[len(errors) // 2] < 0.5
+
+
+def test_expected_revenue_finds_the_customers_that_matter(spark):
+    sales = Star.read(spark, sample_folder("sf0.1")).sales
+    for as_of in ("2023-12-31", "2024-12-31"):
+        expected = learning.customer_lifetime_value(sales, as_of).toPandas().set_index("customer_key")
+        assert expected.index.is_unique and expected.notna().all().all()
+        keyed = sales.where("customer_key is not null").groupBy("customer_key")
+        window = "sum(case when order_date > {} and order_date <= {} then sales_amount else 0 end)"
+        actual = keyed.agg(
+            F.expr(window.format(f"date '{as_of}'", f"add_months(date '{as_of}', 12)")).alias("later"),
+            F.expr(window.format(f"add_months(date '{as_of}', -12)", f"date '{as_of}'")).alias("before"),
+        ).toPandas().set_index("customer_key").loc[expected.index].astype(float)
+        tenth = len(expected) // 10
+        best, biggest = expected["expected_revenue"].nlargest(tenth).index, actual["before"].nlargest(tenth).index
+        assert actual["later"][best].sum() >= actual["later"][biggest].sum()
+        assert expected["expected_revenue"].sum() == pytest.approx(actual["later"].sum(), rel=0.25)
+
+
+def test_expected_revenue_without_history(spark):
+    rows = [("a", 1, date(2025, 1, 31), 100), ("a", 1, date(2025, 1, 31), None), ("b", 1, date(2025, 3, 2), 50),
+            ("c", None, date(2025, 1, 1), 7), ("d", 2, None, 7), ("e", 3, date(2025, 9, 1), 7)]
+    sales = spark.createDataFrame(rows, "order_number string, customer_key long, order_date date, sales_amount int")
+    assert [tuple(r) for r in learning.customer_lifetime_value(sales, "2025-04-01").collect()] == [(1, 2, 150, 3, 150.0)]
+    assert learning.customer_lifetime_value(sales.limit(0), "2025-04-01").count() == 0

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import sample_folder
-from starlens.model import CUSTOMERS_SCHEMA, LANDED_LINES_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
+from starlens.model import CUSTOMERS_SCHEMA, LANDED_LINES_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA, Star
 from starlens.sources import loads
 from starlens.sources.csv_lines import parse_lines
 from starlens.sources.warehouse import Warehouse
@@ -263,3 +263,20 @@ def test_very_long_and_doubly_ended_lines(spark):
     sale = "SO1,1,1,2024-01-01,2024-01-02,2024-01-13,10,1,10"
     ends = spark.createDataFrame([(sale + "\r",), (sale + "\r\r",), (sale + "\n",)], "line string")
     assert [r["reason"] for r in parse_lines(ends, SALES_SCHEMA).collect()] == [None, "bad_value", "bad_value"]
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_clean_star_matches_every_sale_once(spark, scratch, sample):
+    source = Star.read(spark, sample_folder(sample))
+    warehouse = Warehouse(spark, f"{scratch}/first")
+    report = {r.table_name: r for r in loads.clean_star(warehouse, source).collect()}
+    clean = Star(warehouse.table("fact_sales"), warehouse.table("dim_customers"), warehouse.table("dim_products"))
+    for name, table in source.tables().items():
+        copy, row = clean.tables()[name], report[name]
+        assert (row.rows_read, row.rows_written) == (table.count(), copy.count())
+        assert row.rows_removed == table.exceptAll(copy).count() and row.rows_added == copy.exceptAll(table).count()
+    for dimension, key in ((clean.customers, "customer_key"), (clean.products, "product_key")):
+        keyed = clean.sales.where(f"{key} is not null")
+        assert keyed.join(dimension.select(key), key).count() == keyed.count() == keyed.join(dimension, key, "left_semi").count()
+    again = loads.clean_star(Warehouse(spark, f"{scratch}/second"), clean).collect()
+    assert all(r.rows_removed == r.rows_added == 0 for r in again)
