@@ -197,3 +197,15 @@ def test_repeated_passages(spark, odd):
     for row in rows:
         assert (row.first_word, row.last_word) == (70, 149) and (row.other_first, row.other_last) == (70, 149)
     assert repeated_passages.repeated_passages(odd.limit(0)).count() == 0
+
+
+def test_every_edited_passage_is_found(spark):
+    # Made up: passages of fifty words, each with one word changed in its second document.
+    texts, rng = [], random.Random(5)
+    for i in range(400):
+        passage = prose(1000 + i, 50).split()
+        edited = [*passage]
+        edited[rng.randrange(5, 45)] = "other"
+        texts += [f"{prose(3000 + 2 * i + k, 70)} {' '.join(p)} {prose(5000 + 2 * i + k, 70)}" for k, p in enumerate((passage, edited))]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.other_id, r.doc_id) for r in rows} == {(2 * i, 2 * i + 1) for i in range(400)}
