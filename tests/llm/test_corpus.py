@@ -209,3 +209,10 @@ def test_every_edited_passage_is_found(spark):
         texts += [f"{prose(3000 + 2 * i + k, 70)} {' '.join(p)} {prose(5000 + 2 * i + k, 70)}" for k, p in enumerate((passage, edited))]
     rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
     assert {(r.other_id, r.doc_id) for r in rows} == {(2 * i, 2 * i + 1) for i in range(400)}
+
+
+def test_passages_in_another_order_and_repeated(spark):
+    first, second = prose(1, 60), prose(2, 80)
+    texts = [f"{first} {prose(3, 70)} {second}", f"{second} {prose(4, 70)} {first} {prose(5, 70)} {first}"]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 0, 79, 0, 130, 209), (1, 150, 209, 0, 0, 59), (1, 280, 339, 0, 0, 59)]
