@@ -216,3 +216,13 @@ def test_passages_in_another_order_and_repeated(spark):
     texts = [f"{first} {prose(3, 70)} {second}", f"{second} {prose(4, 70)} {first} {prose(5, 70)} {first}"]
     rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
     assert sorted(tuple(r) for r in rows) == [(1, 0, 79, 0, 130, 209), (1, 150, 209, 0, 0, 59), (1, 280, 339, 0, 0, 59)]
+
+
+def test_common_phrases_hide_no_passage(spark):
+    passage = prose(1, 60)
+    phrases = [" ".join(passage.split()[at:at + 30]) for at in (0, 15, 30)]
+    texts = [f"{prose(10 + i, 70)} {phrases[i % 3]} {prose(50 + i, 70)}" for i in range(9)]
+    texts += [f"{prose(100 + i, 70)} {passage} {prose(150 + i, 70)}" for i in range(3)]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id for r in rows} == {10, 11} and {r.other_id for r in rows} <= {9, 10}
+    assert {(r.first_word, r.last_word, r.other_first, r.other_last) for r in rows} == {(70, 129, 70, 129)}
