@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +27,15 @@ CERTAIN = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 WEAK_SECRETS = (
-    re.compile(r"""(?ai:\b(?:pwd|pass|passphrase|credentials?|auth|private_key|secret_key))["']?\x20*[:=]\x20*["']?[^\s"']{4,}"""),
+    re.compile(r"""(?ai:password|passwd|secret|token|api_?key|(?<![a-z0-9])(?:pwd|pass|passphrase|credentials?|auth|private_key"""
+               r"""|secret_key))["']?\x20*[:=]\x20*["']?(?![A-Za-z_]+[:=]\s)[^\s"']{4,}"""),
     re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"),
 )
 IDENTIFIERS = re.compile(
-    r"""(?ai:\b(?:user(?:name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[^\s"']{3,}""")
+    r"""(?ai:(?<![a-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[^\s"']{3,}""")
 ENDPOINTS = re.compile(r"""(?ai:\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+)"""
                        r"""|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?\b""")
+CLOSING = ",;:.)]}>"  # after a value, these may belong to the text around it
 KINDS = ("assign", "access", "hex", "secret", "identifier")
 
 Span = tuple[int, int, str]
@@ -58,18 +61,30 @@ def _near(spans: list[Span], others: list[tuple[int, int]], reach: int) -> list[
     return [bool(n) and furthest[n - 1] >= s[0] - reach for s, n in zip(spans, before, strict=True)]
 
 
+def _last_end(spans: list[tuple[int, int]], before: int) -> int:
+    """Where the last of the sorted spans that begin before a place ends."""
+    return spans[bisect_left(spans, (before, 0)) - 1][1]
+
+
 def linked_spans(text: str, certain: list[Span], reach: int = REACH) -> list[Span]:
-    """Weak secrets with an identifier or endpoint within reach, and identifiers with a secret within reach."""
-    taken = [s[:2] for s in certain]
+    """Weak secrets with an identifier or endpoint within reach, and identifiers with a secret within reach.
+
+    A weak secret within a certain one is left out. One that goes on where an assigned value seems to end,
+    at a mark such as ``!``, is the whole value and needs no other part.
+    """
+    taken = sorted(s[:2] for s in certain)
+    assigned = [s[:2] for s in certain if s[2] == "assign"]
     weak = [(*m.span(), "secret") for pattern in WEAK_SECRETS for m in pattern.finditer(text)]
-    weak = [s for s, known in zip(weak, _near(weak, taken, -1), strict=True) if not known]
+    weak = [s for s, known in zip(weak, _near(weak, taken, -1), strict=True)
+            if not known or text[_last_end(taken, s[1]):s[1]].strip(CLOSING)]
     if not weak and not certain:
         return []
     names = [(*m.span(), "identifier") for m in IDENTIFIERS.finditer(text)]
     places = [m.span() for m in ENDPOINTS.finditer(text)]
     accesses = [s[:2] for s in certain if s[2] == "access"]
     found = _near(weak, [s[:2] for s in names] + places + accesses, reach)
-    weak = list(dict.fromkeys(s for s, near in zip(weak, found, strict=True) if near))
+    whole = _near(weak, assigned, -1)
+    weak = list(dict.fromkeys(s for s, *reasons in zip(weak, found, whole, strict=True) if any(reasons)))
     secrets = [s[:2] for s in weak] + [s[:2] for s in certain if s[2] != "access"]
     return weak + [s for s, near in zip(names, _near(names, secrets, reach), strict=True) if near]
 

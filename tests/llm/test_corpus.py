@@ -101,11 +101,15 @@ def test_secrets():
     assert [s[2] for s in secret_scan.linked_spans(weak, scan(weak))] == ["secret", "identifier"]
     assert secret_scan.linked_spans("pwd: hunter2", []) == []
     assert secret_scan.linked_spans("login: jdoe" + " " * 500 + "pwd: hunter2", []) == []
+    for weak in ("login: jdoe, password: hunter2", "DB_USER=jdoe DB_PASS=hunter2", "user=jdoe MYSQL_PWD=hunter2", "login: jdoe, secret: token: hunter2"):
+        assert [s[2:] + (weak[:s[1]].endswith("hunter2"),) for s in secret_scan.linked_spans(weak, scan(weak))
+                if s[2] == "secret"] == [("secret", True)]
+    assert secret_scan.linked_spans("f(password=abcdefghijkl), x", scan("f(password=abcdefghijkl), x")) == []
 
 
 def test_secret_masks(spark, odd):
-    df = documents(spark, ["a password=abcdefghijklmnop z", None, ""])  # made up
-    assert [r.text for r in secret_scan.mask_secrets(df).orderBy("doc_id").collect()] == ["a [SECRET] z", None, ""]
+    df = documents(spark, ["a password=abcdefghijklmnop z", None, "", "a password=abcdefghijkl!mn$op z"])  # made up
+    assert [r.text for r in secret_scan.mask_secrets(df).orderBy("doc_id").collect()] == ["a [SECRET] z", None, "", "a [SECRET] z"]
     assert secret_scan.scan_secrets(odd).count() == odd.count() and secret_scan.scan_secrets(odd.limit(0)).count() == 0
 
 
