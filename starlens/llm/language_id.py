@@ -19,6 +19,7 @@ from starlens.llm import blocks
 BUCKETS = 4096
 VECTOR = 16
 SAMPLE_ROWS = 4000  # documents to learn from, about; one in five of them calibrates
+LEAST_ROWS = 50  # documents of each language to learn from, about, or all if it has fewer
 EPOCHS = 30
 RATE = 40.0
 ACCEPTED_ACCURACY = 0.99
@@ -103,11 +104,16 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str]) -> Langu
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn from documents with text and lang, of which about ``sample_rows`` are used, whole.
 
-    The sample is drawn by a hash of doc_id, and only bucket shares reach the driver. Returns None if
-    no document has both.
+    The sample is drawn by a hash of doc_id, and only bucket shares reach the driver. A rare language
+    gives a larger share of its documents, so that it is learned in a corpus of any size. Returns None
+    if no document has both.
     """
     labelled = labelled.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    even = sample_rows / sum(counts.values())
+    shares = F.create_map(*(F.lit(v) for name, n in counts.items() for v in (name, min(1.0, max(even, LEAST_ROWS / n)))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +124,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
                 [batch.column("lang"), pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())],
                 ["lang", "shares"])
 
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
     rows = sample.select("lang", "text").mapInArrow(count, "lang string, shares binary").toArrow()
     if not len(rows):
         return None

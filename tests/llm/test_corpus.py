@@ -230,3 +230,12 @@ def test_common_phrases_hide_no_passage(spark):
     rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
     assert {r.doc_id for r in rows} == {10, 11} and {r.other_id for r in rows} <= {9, 10}
     assert {(r.first_word, r.last_word, r.other_first, r.other_last) for r in rows} == {(70, 129, 70, 129)}
+
+
+def test_rare_languages_are_learned(spark):
+    # Made up: two languages with different letters, one of them in 10 of 3,000 documents.
+    texts = [(i, prose(i, 30) if i % 300 else "wyx qvz xyw " * 10, "rare" if i % 300 == 0 else "common") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert language_id.learn_languages(docs, sample_rows=60).languages == ["common", "rare"]
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs, sample_rows=60))
+    assert found.where("lang != lang_pred").count() == 0
