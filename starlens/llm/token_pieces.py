@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from starlens.llm.blocks import Block, ranges, text_blocks
 
-BLOCK_BYTES = 4 << 20  # the larger a block, the fewer times a frequent piece is looked up
+BLOCK_BYTES = 1 << 20  # the larger a block, the fewer times a frequent piece is looked up, but the more memory
 AT_ONCE = 8000  # pieces given to the tokenizer; its results take far more memory than the ids
 MOST_PIECES = 200_000  # a task forgets what it knows beyond so many pieces or ids, and goes on
 MOST_IDS = 4_000_000
