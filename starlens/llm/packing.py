@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.llm.blocks import LOWER, Block, byte_table
 from starlens.llm.token_files import PACKED, tokenize_documents, tokenizer_text, unpack
 from starlens.session import written
 
@@ -22,9 +23,25 @@ LENGTH = 2048
 END_ID = 1
 GROUP_IDS = 1 << 22  # ids packed together in one task, about
 
+# ASCII letters in lower case, and white space as spaces.
+FOLDED = np.where(byte_table((0x09, 0x0D)), 32, LOWER).astype(np.uint8)
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def fold_words(block: Block) -> np.ndarray:
+    """The block's bytes in lower case and with spaces for all blanks, for a tokenizer that drops both.
+
+    A letter before a non-ASCII character stays, since both may form one. So does everything in a block with
+    ``<|``, which may begin a token of its own.
+    """
+    bar = block.data[1:] == ord("|")
+    if (bar & (block.data[:-1] == ord("<"))).any():
+        return block.data
+    alone = np.append(block.data[1:] < 0x80, True)
+    return np.where(alone, FOLDED[block.data], block.data)
+
+
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``room`` without passing it.
 
@@ -87,17 +104,18 @@ def combine(lengths: np.ndarray, room: int = LENGTH) -> list[list[tuple[int, int
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID,
-                   group_ids: int = GROUP_IDS) -> DataFrame:
+                   group_ids: int = GROUP_IDS, folds_words: bool = True) -> DataFrame:
     """Pack the token ids of all documents, each followed by ``end_id``, into sequences of at most ``length`` ids.
 
     Returns a row for each piece of a document: doc_id, start (the document's ids before it), length,
     doc_tokens (all ids of the document), sequence_id, offset (the sequence's ids before it) and ids, as
     little-endian 32-bit integers. The pieces of a sequence leave no gap. Documents are dealt at random into
     groups of about ``group_ids`` ids, which are packed apart, each with one sequence at most that isn't full.
+    ``folds_words`` must be false for a tokenizer to which white space or capitals matter.
     Null texts are empty, null doc_ids stay null, repeated rows are packed repeatedly, and other columns are
     left out.
     """
-    tokenized = written(tokenize_documents(docs, tokenizer), "packed-tokens")
+    tokenized = written(tokenize_documents(docs, tokenizer, fold_words if folds_words else None), "packed-tokens")
     total = tokenized.agg(F.sum(F.col("n_ids") + 1)).first()[0] or 0
     groups = 1 + total // group_ids
     # The row's place in the table keeps repeated documents apart.

@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -83,7 +84,9 @@ def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
+@lru_cache(maxsize=1)
 def _piece_tokens(tokenizer: str) -> PieceTokens:
+    """What a worker knows of a tokenizer's pieces, kept from task to task."""
     loaded = Tokenizer.from_str(tokenizer)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,13 +100,17 @@ def _piece_tokens(tokenizer: str) -> PieceTokens:
 PACKED = "doc_id long, n_ids long, controls binary, data binary"
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id and the packed token ids of each text; a null text is empty."""
+def tokenize_documents(docs: DataFrame, tokenizer: str,
+                       fold: Callable[[Block], np.ndarray] | None = None) -> DataFrame:
+    """doc_id and the packed token ids of each text; a null text is empty.
+
+    ``fold`` may replace bytes of a block by others that are the same to this tokenizer.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _piece_tokens(tokenizer)
         for batch in batches:
             at = 0
-            for block, ids, counts in tokenize(batch.column("text"), word_cuts, tokens):
+            for block, ids, counts in tokenize(batch.column("text"), word_cuts, tokens, fold=fold):
                 ends = np.cumsum(counts)
                 packed = [pack(ids[a:b]) for a, b in zip(ends - counts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ from starlens.llm.blocks import Block, ranges, text_blocks
 
 BLOCK_BYTES = 1 << 20  # the larger a block, the fewer times a frequent piece is looked up, but the more memory
 AT_ONCE = 8000  # pieces given to the tokenizer; its results take far more memory than the ids
-MOST_PIECES = 200_000  # a task forgets what it knows beyond so many pieces or ids, and goes on
+MOST_PIECES = 400_000  # a task forgets what it knows beyond so many pieces or ids, and goes on
 MOST_IDS = 4_000_000
 
 
@@ -48,11 +48,13 @@ class PieceTokens:
 
 
 def tokenize(texts: pa.Array, cuts: Callable[[Block], np.ndarray], tokens: PieceTokens,
-             first_prefix: str = "") -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+             first_prefix: str = "", fold: Callable[[Block], np.ndarray] | None = None,
+             ) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
     """For each block of texts: the block, all ids, and the number of ids of each text.
 
     ``cuts`` gives the places in a block before which texts may be cut. ``first_prefix`` is put before
-    each text that isn't empty.
+    each text that isn't empty. ``fold`` may give the block's bytes in a form that has fewer different
+    pieces with the same ids.
     """
     for block in text_blocks(texts, BLOCK_BYTES):
         filled = np.flatnonzero(np.diff(block.bounds))
@@ -64,8 +66,9 @@ def tokenize(texts: pa.Array, cuts: Callable[[Block], np.ndarray], tokens: Piece
             yield block, np.zeros(0, np.int32), np.zeros(len(block), np.int64)
             continue
         offsets = np.append(starts, len(block.data))
+        data = np.ascontiguousarray(fold(block) if fold else block.data)
         pieces = pa.LargeStringArray.from_buffers(
-            len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))).dictionary_encode()
+            len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
         known, order = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
         if first_prefix:
             heads = np.searchsorted(starts, block.bounds[filled])
