@@ -1,13 +1,13 @@
 """A folder of Parquet tables replaced together through commit records.
 
-Each publication writes its tables into a fresh version folder, then appends one
-commit record that names the folder of every table. Readers take the newest
-commit, so they see all tables of one publication or all of the previous one,
-never a mix; a run that stops before its commit leaves the previous tables in
-place, and rerunning simply publishes again. Publications may overlap: each
-builds on the newest commit at the time of its own, and replaces only the tables
-that it wrote. Commit records are small JSON
-files written by Spark itself, so any file system Spark can write to works.
+Each publication writes its tables into a fresh version folder, then adds one
+commit record that names the folders of the tables it wrote. Readers put all
+records together, the latest counting for each table, so they see all tables of
+a publication or none; a run that stops before its commit leaves the previous
+tables in place, and rerunning simply publishes again. Publications may overlap:
+each record has a path of its own, so none can hide or replace another. Commit
+records are small JSON files written by Spark itself, so any file system Spark
+can write to works.
 """
 
 from __future__ import annotations
@@ -39,10 +39,9 @@ def read_or_none(spark: SparkSession, path: str, reader=None) -> DataFrame | Non
 class Publication:
     """Tables being written for one commit; nothing is visible until ``commit``."""
 
-    def __init__(self, warehouse: Warehouse, run: str, keep_others: bool = True):
+    def __init__(self, warehouse: Warehouse, run: str):
         self.warehouse = warehouse
         self.run = run
-        self.keep_others = keep_others
         self.paths: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
@@ -55,24 +54,13 @@ class Publication:
     def commit(self) -> str:
         """Make the written tables visible and return the version number.
 
-        Each commit takes the number after the newest one. If another run takes the same number first,
-        this one tries again on top of it; of two records under one number, the lower run name counts.
+        Each commit takes the number after the newest one it sees. Overlapping commits may take the same
+        number; of the tables that both wrote, those of the greater run name count.
         """
-        spark = self.warehouse.spark
-        while True:
-            latest, tables = self.warehouse.newest_commit()
-            version = f"{int(latest or 0) + 1:020d}"
-            record = spark.createDataFrame(
-                [(version, (tables if self.keep_others else {}) | self.paths, self.run)], COMMIT_SCHEMA)
-            path = f"{self.warehouse.root}/_commits/{version}"
-            try:
-                record.coalesce(1).write.mode("errorifexists").json(path)
-            except AnalysisException as exc:
-                if exc.getCondition() != "PATH_ALREADY_EXISTS":
-                    raise
-                continue
-            if spark.read.schema(COMMIT_SCHEMA).json(path).agg(F.min("run")).first()[0] == self.run:
-                return version
+        version = f"{int(self.warehouse.latest_version() or 0) + 1:020d}"
+        record = self.warehouse.spark.createDataFrame([(version, self.paths, self.run)], COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.warehouse.root}/_commits/{version}-{self.run}")
+        return version
 
 
 class Warehouse:
@@ -82,26 +70,28 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def newest_commit(self) -> tuple[str | None, dict[str, str]]:
-        """The newest version and its table folders."""
+    def _commits(self) -> DataFrame:
         try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json")
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return None, {}
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        row = commits.orderBy(F.col("version").desc(), "run").first()
-        return (row["version"], dict(row["tables"])) if row else (None, {})
+
+    def latest_version(self) -> str | None:
+        return self._commits().agg(F.max("version")).first()[0]
 
     def _latest(self) -> dict[str, str]:
-        return self.newest_commit()[1]
+        """The folder of each table's latest version."""
+        paths = self._commits().select("version", "run", F.explode("tables").alias("name", "path"))
+        return dict(paths.groupBy("name").agg(F.max_by("path", F.struct("version", "run"))).collect())
 
-    def begin(self, keep_others: bool = True) -> Publication:
-        """Start a publication; with ``keep_others`` the tables it does not rewrite stay as they are."""
-        return Publication(self, uuid.uuid4().hex, keep_others)
+    def begin(self) -> Publication:
+        """Start a publication; the tables it does not rewrite stay as they are."""
+        return Publication(self, uuid.uuid4().hex)
 
     def snapshot(self) -> dict[str, DataFrame]:
-        """All tables of the newest commit, read from one consistent set of folders."""
+        """All tables, read from one consistent set of folders."""
         return {name: self.spark.read.parquet(path) for name, path in self._latest().items()}
 
     def table(self, name: str) -> DataFrame:

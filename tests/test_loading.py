@@ -280,3 +280,19 @@ def test_clean_star_matches_every_sale_once(spark, scratch, sample):
         assert keyed.join(dimension.select(key), key).count() == keyed.count() == keyed.join(dimension, key, "left_semi").count()
     again = loads.clean_star(Warehouse(spark, f"{scratch}/second"), clean).collect()
     assert all(r.rows_removed == r.rows_added == 0 for r in again)
+
+
+def test_overlapping_publications_lose_no_table(spark, scratch, monkeypatch):
+    """Two runs that see the same newest commit both keep their tables, whichever record lands first."""
+    wh = Warehouse(spark, scratch)
+    runs = [wh.begin() for _ in range(3)]
+    for i, run in enumerate(runs):
+        run.write(f"own_{i}", spark.range(i + 1))
+        run.write("common", spark.range(10 * i))
+    monkeypatch.setattr(Warehouse, "latest_version", lambda self: None)
+    for run in sorted(runs, key=lambda r: r.run, reverse=True):
+        run.commit()
+    tables = wh.snapshot()
+    assert [tables[f"own_{i}"].count() for i in range(3)] == [1, 2, 3]
+    winner = max(range(3), key=lambda i: runs[i].run)
+    assert tables["common"].count() == 10 * winner
