@@ -64,32 +64,22 @@ def pareto(totals: DataFrame, measure: str, key: str, core_share: float = 0.8) -
             .drop("_whole"))
 
 
-def count_below(df: DataFrame, value: Column, out: str, total: str = "_n", parts: int | None = None) -> DataFrame:
-    """Add, for every row, the number of rows whose ``value`` is strictly lower, and the row total.
+def count_below(histogram: DataFrame, group: str, value: str, count: str, parts: int | None = None) -> DataFrame:
+    """For each value of a group: ``below``, how many rows of the group have a lower one, and ``total``, all its rows.
 
-    Only rows with a value count; a row whose value is NULL gets NULL for both.
-
-    Ties collapse first into a histogram of distinct values (partial aggregation
-    absorbs a value shared by many rows). The histogram is range-partitioned, each
-    range accumulates its own counts, and a table of one offset per range — as many
-    rows as partitions — carries the counts of all earlier ranges. No step puts
-    more than one range into a single task, so the prefix sum scales with the data.
+    ``histogram`` has one row per group and value, with the number of rows that have it. It is
+    range-partitioned, each range accumulates its own counts, and a table with one offset per range and
+    group carries the counts of all earlier ranges. No step puts more than one range into a single
+    task, so the prefix sum scales with the data.
     """
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.where(value.isNotNull()).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(parts, "_v").withColumn("_part", F.spark_partition_id())
-    earlier = Window.partitionBy("_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    # The range numbering feeds two branches below; writing it to the shared folder
-    # fixes one numbering for both and reads the input once.
-    ranged = written(ranged.withColumn("_local", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-                     .withColumn("_part_c", F.sum("_c").over(Window.partitionBy("_part"))), "value-histogram")
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.select("_part", "_part_c").distinct()
-               .withColumn("_offset", F.coalesce(F.sum("_part_c").over(before), F.lit(0)))
-               .withColumn(total, F.sum("_part_c").over(Window.partitionBy()))
-               .drop("_part_c"))
-    below = (ranged.join(F.broadcast(offsets), "_part")
-             .select("_v", (F.col("_local") + F.col("_offset")).alias(out), total))
-    extra = [c for c in below.columns if c != "_v" and c in df.columns]
-    return df.drop(*extra).withColumn("_v", value).join(below, "_v", "left").drop("_v")
+    parts = parts or int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = histogram.repartitionByRange(parts, group, value).withColumn("_part", F.spark_partition_id())
+    earlier = Window.partitionBy("_part", group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # The range numbering feeds two branches below; writing it to the shared folder fixes one numbering for both.
+    ranged = written(ranged.withColumn("_local", F.coalesce(F.sum(count).over(earlier), F.lit(0))), "value-histogram")
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", group).agg(F.sum(count).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .withColumn("total", F.sum("_n").over(Window.partitionBy(group))).drop("_n"))
+    return (ranged.join(F.broadcast(offsets), ["_part", group])
+            .withColumn("below", F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset"))

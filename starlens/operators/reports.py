@@ -43,7 +43,7 @@ def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str,
     """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines.
 
     With ``small_dim`` the dimension is a catalogue that Spark can broadcast, so lines are matched where they
-    are. Else distinct pairs are formed before they are shuffled on the key.
+    are. Else the keys without a dimension row are found first, and only their lines are counted again.
     """
     keyed = dated.groupBy(F.col(key).alias(FACT_KEY)).agg(*_line_measures(other_key))
     groups = dim.select(F.col(key).alias("_dim_key"), *group_cols)
@@ -57,13 +57,14 @@ def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str,
     # Keys with no dimension row, and the NULL key, which never matches.
     known = dim.select(F.col(key).alias("_dim_key"))
     if small_dim:
-        counts = (dated.join(known, F.col(key) == F.col("_dim_key"), "left_anti")
-                  .agg(F.struct(F.count_distinct("order_number").alias("orders"),
-                                F.count_distinct(other_key).alias("others"))).scalar())
-        orders, others = counts["orders"], counts["others"]
+        stray = dated.join(known, F.col(key) == F.col("_dim_key"), "left_anti")
     else:
-        orders, others = (dated.select(key, c).distinct().join(known, F.col(key) == F.col("_dim_key"), "left_anti")
-                          .agg(F.count_distinct(c)).scalar() for c in ("order_number", other_key))
+        # Keys are few beside lines, and unknown ones fewer, so lines are picked out by them where they are.
+        keys = dated.select(F.col(key).alias(FACT_KEY)).distinct().join(known, F.col(FACT_KEY) == F.col("_dim_key"), "left_anti")
+        stray = dated.join(keys, F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi")
+    counts = stray.agg(F.struct(F.count_distinct("order_number").alias("orders"),
+                                F.count_distinct(other_key).alias("others"))).scalar()
+    orders, others = counts["orders"], counts["others"]
     unmatched = (keyed.join(known, F.col(FACT_KEY) == F.col("_dim_key"), "left_anti")
                  .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"),
                       F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),

@@ -8,7 +8,7 @@ join would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (age_group, as_of_date, cost_range, customer_segment, month_diff,
@@ -94,10 +94,10 @@ def rfm_scores(sales: DataFrame, as_of=None, buckets: int = 5) -> DataFrame:
     """Recency, frequency and monetary scores (1 to ``buckets``) of every buying customer key.
 
     A score is ``1 + floor(buckets * below / N)`` where ``below`` counts customers
-    with a strictly worse value, so ties share a score. The counts come from a
-    distributed prefix sum over the value histogram, never from one global sort.
-    The per-customer figures are written to the shared folder, so the sales lines are read once
-    for all three rankings.
+    with a strictly worse value, so ties share a score. Scores never fall as values
+    rise, so the least value of each score is all that scoring needs; these come from
+    a distributed prefix sum over the histograms of all three measures at once.
+    The per-customer figures are written to the shared folder, so the sales lines are read once.
     """
     ref = as_of_date(as_of)
     per_key = written(
@@ -106,18 +106,21 @@ def rfm_scores(sales: DataFrame, as_of=None, buckets: int = 5) -> DataFrame:
              F.count_distinct("order_number").alias("frequency"),
              F.sum(F.coalesce("sales_amount", F.lit(0))).alias("monetary")), "customer-figures")
     # Lower recency is better, so recency is ranked by its negation.
-    scored = count_below(per_key, F.col("frequency"), "_f_below")
-    scored = count_below(scored, F.col("monetary"), "_m_below")
-    scored = count_below(scored, -F.col("recency_months"), "_r_below")
-
-    def score(below: str):
-        return (F.call_function("div", F.col(below) * buckets, F.col("_n")) + 1).cast("int")
-
-    return scored.select(
-        "customer_key", "recency_months", "frequency", "monetary",
-        score("_r_below").alias("r_score"), score("_f_below").alias("f_score"), score("_m_below").alias("m_score"),
-    ).withColumn("rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
-                                 F.col("m_score").cast("string")))
+    measures = {"r_score": -F.col("recency_months"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("long").alias("value"))
+                                 for name, value in measures.items()])).alias("v")
+    below = count_below(per_key.select(values).groupBy("v").agg(F.count(F.lit(1)).alias("n")).select("v.*", "n"), "measure",
+                        "value", "n")
+    score = (F.call_function("div", F.col("below") * buckets, F.col("total")) + 1).cast("int").alias("score")
+    least = below.groupBy("measure", score).agg(F.min("value").alias("least")).collect()  # at most 3 * buckets rows
+
+    def scored(name: str) -> Column:
+        steps = sorted((row.least, row.score) for row in least if row.measure == name)
+        return F.coalesce(*[F.when(measures[name] >= value, F.lit(step)) for value, step in reversed(steps)],
+                          F.lit(None).cast("int"))
+
+    return per_key.select("customer_key", "recency_months", "frequency", "monetary", *[scored(m).alias(m) for m in measures]
+                          ).withColumn("rfm", F.concat(*[F.col(m).cast("string") for m in measures]))
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -68,13 +68,12 @@ def test_frequent_sets_brute_force(sales, facts):
 
 
 def test_count_below_matches_brute_force(spark):
-    values = [5, 1, 5, 3, None, 9, 1, 1, 7, 5, 2]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = {r["id"]: (r["below"], r["_n"]) for r in ranking.count_below(df, F.col("v"), "below", parts=3).collect()}
-    present = [w for w in values if w is not None]
-    for i, v in enumerate(values):
-        want = (None, None) if v is None else (sum(1 for w in present if w < v), len(present))
-        assert got[i] == want
+    values = {"a": [5, 1, 5, 3, 9, 1, 1, 7, 5, 2], "b": [4], "c": list(range(20))}
+    histogram = spark.createDataFrame([(g, v, own.count(v)) for g, own in values.items() for v in set(own)],
+                                      "g string, v int, n long")
+    got = {(r["g"], r["v"]): (r["below"], r["total"])
+           for r in ranking.count_below(histogram, "g", "v", "n", parts=3).collect()}
+    assert got == {(g, v): (sum(w < v for w in own), len(own)) for g, own in values.items() for v in own}
 
 
 def test_rfm_scores_brute_force(sales, facts):
@@ -208,3 +207,10 @@ def test_expected_revenue_without_history(spark):
     sales = spark.createDataFrame(rows, "order_number string, customer_key long, order_date date, sales_amount int")
     assert [tuple(r) for r in learning.customer_lifetime_value(sales, "2025-04-01").collect()] == [(1, 2, 150, 3, 150.0)]
     assert learning.customer_lifetime_value(sales.limit(0), "2025-04-01").count() == 0
+
+
+def test_no_buyers_give_no_clusters(spark):
+    star = _series_star(spark, {"A": [(date(2024, 1, 1), 5)]})
+    empty = Star(star.sales.limit(0), star.customers, star.products)
+    assert learning.customer_clusters(empty).count() == 0
+    assert "cluster" in learning.customer_clusters(empty).columns
