@@ -24,6 +24,7 @@ EPOCHS = 30
 RATE = 40.0
 ACCEPTED_ACCURACY = 0.99
 UNKNOWN = "und"
+STEPS = 1 << 20  # scores are summed in such fractions, so that sums are exact
 
 # Letters in lower case; everything else separates words.
 FOLDED = np.where(blocks.byte_table((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)), blocks.LOWER, 32).astype(np.uint32)
@@ -31,9 +32,12 @@ ASCII_LETTERS = blocks.byte_table((0x41, 0x5A), (0x61, 0x7A))
 
 
 def subwords(block: blocks.Block) -> np.ndarray:
-    """The bucket of the three bytes from each place on; the last two places of the block see spaces."""
+    """The bucket of the three bytes from each place on; beyond the end of its text, a place sees spaces."""
     codes = np.append(FOLDED[block.data], np.array([32, 32], np.uint32))
-    whole = codes[:-2] | codes[1:-1] << np.uint32(8) | codes[2:] << np.uint32(16)
+    first, second, third = codes[:-2], codes[1:-1].copy(), codes[2:].copy()
+    ends = block.bounds[1:]
+    second[ends[ends > 0] - 1] = third[ends[ends > 0] - 1] = third[ends[ends > 1] - 2] = 32
+    whole = first | second << np.uint32(8) | third << np.uint32(16)
     return whole * np.uint32(2654435761) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
@@ -52,13 +56,13 @@ class LanguageModel:
     least: float  # scores below are not to be trusted
 
     def predict(self, block: blocks.Block) -> np.ndarray:
-        """Probabilities of the languages for each text."""
+        """Probabilities of the languages for each text, which do not depend on the other texts of the block."""
         found = subwords(block)
         sizes = np.maximum(np.diff(block.bounds), 1)
-        totals = np.column_stack([
-            np.diff(np.concatenate([[0.0], np.cumsum(column[found], dtype=np.float64)])[block.bounds])
-            for column in self.scores.T])
-        return softmax(totals / sizes[:, None])
+        exact = np.rint(self.scores * STEPS).astype(np.int64)
+        totals = np.column_stack([np.diff(np.concatenate([[0], np.cumsum(column[found])])[block.bounds])
+                                  for column in exact.T])
+        return softmax(totals / STEPS / sizes[:, None])
 
 
 def softmax(values: np.ndarray) -> np.ndarray:
@@ -137,6 +141,8 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred, score and trusted to documents, and drop their text.
 
+    Columns that already have one of these names are replaced.
+
     lang_pred is the likeliest language, or ``und`` where a text is null or has no letter (score 0);
     ``trusted`` is false where the score is too low to rely on. Texts are read whole. Repeated rows give
     repeated results, and without a model everything is ``und``.

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,32 +60,43 @@ def _near(spans: list[Span], others: list[tuple[int, int]], reach: int) -> list[
     return [bool(n) and furthest[n - 1] >= s[0] - reach for s, n in zip(spans, before, strict=True)]
 
 
-def _last_end(spans: list[tuple[int, int]], before: int) -> int:
-    """Where the last of the sorted spans that begin before a place ends."""
-    return spans[bisect_left(spans, (before, 0)) - 1][1]
+def weak_secrets(text: str, certain: list[Span]) -> list[Span]:
+    """Candidates for secrets that aren't within certain ones, but for marks that close the text around them."""
+    found = [(*m.span(), "secret") for pattern in WEAK_SECRETS for m in pattern.finditer(text)]
+    if not found or not certain:
+        return list(dict.fromkeys(found))
+    taken = np.array(sorted(s[:2] for s in certain))
+    furthest = np.maximum.accumulate(taken[:, 1])
+    before = np.searchsorted(taken[:, 0], [s[1] for s in found])
+    return list(dict.fromkeys(s for s, n in zip(found, before, strict=True)
+                              if not n or text[max(int(furthest[n - 1]), s[0]):s[1]].strip(CLOSING)))
 
 
-def linked_spans(text: str, certain: list[Span], reach: int = REACH) -> list[Span]:
-    """Weak secrets with an identifier or endpoint within reach, and identifiers with a secret within reach.
-
-    A weak secret within a certain one is left out. One that goes on where an assigned value seems to end,
-    at a mark such as ``!``, is the whole value and needs no other part.
-    """
-    taken = sorted(s[:2] for s in certain)
-    assigned = [s[:2] for s in certain if s[2] == "assign"]
-    weak = [(*m.span(), "secret") for pattern in WEAK_SECRETS for m in pattern.finditer(text)]
-    weak = [s for s, known in zip(weak, _near(weak, taken, -1), strict=True)
-            if not known or text[_last_end(taken, s[1]):s[1]].strip(CLOSING)]
+def linked_spans(text: str, certain: list[Span], weak: list[Span], reach: int = REACH) -> list[Span]:
+    """Weak secrets with an identifier or endpoint within reach, and identifiers with a secret within reach."""
     if not weak and not certain:
         return []
     names = [(*m.span(), "identifier") for m in IDENTIFIERS.finditer(text)]
     places = [m.span() for m in ENDPOINTS.finditer(text)]
     accesses = [s[:2] for s in certain if s[2] == "access"]
     found = _near(weak, [s[:2] for s in names] + places + accesses, reach)
-    whole = _near(weak, assigned, -1)
-    weak = list(dict.fromkeys(s for s, *reasons in zip(weak, found, whole, strict=True) if any(reasons)))
-    secrets = [s[:2] for s in weak] + [s[:2] for s in certain if s[2] != "access"]
-    return weak + [s for s, near in zip(names, _near(names, secrets, reach), strict=True) if near]
+    linked = [s for s, near in zip(weak, found, strict=True) if near]
+    secrets = [s[:2] for s in linked] + [s[:2] for s in certain if s[2] != "access"]
+    return linked + [s for s, near in zip(names, _near(names, secrets, reach), strict=True) if near]
+
+
+def all_spans(text: str, reach: int = REACH) -> tuple[list[Span], list[Span]]:
+    """The certain secrets of a text, and all its spans in order."""
+    certain = certain_spans(text)
+    return certain, in_order(certain + linked_spans(text, certain, weak_secrets(text, certain), reach))
+
+
+def masked_spans(text: str, reach: int = REACH) -> list[Span]:
+    """All spans, and whole values where an assigned one seems to end at a mark such as ``!`` but goes on."""
+    certain, spans = all_spans(text, reach)
+    weak = weak_secrets(text, certain)
+    goes_on = _near(weak, [s[:2] for s in certain if s[2] == "assign"], -1)
+    return in_order(spans + [s for s, more in zip(weak, goes_on, strict=True) if more])
 
 
 def _written(spans: list[Span]) -> str:
@@ -105,8 +115,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                certain = certain_spans(text or "")
-                spans = in_order(certain + linked_spans(text or "", certain, reach))
+                certain, spans = all_spans(text or "", reach)
                 kinds = [s[2] for s in certain]
                 rows.append((*(kinds.count(k) for k in CERTAIN),
                              hashlib.sha256(_written(certain).encode()).hexdigest(), _written(spans)))
@@ -130,9 +139,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = REACH) ->
         def one(text):
             if text is None:
                 return None
-            certain = certain_spans(text)
             parts, at = [], 0
-            for start, end, _ in in_order(certain + linked_spans(text, certain, reach)):
+            for start, end, _ in masked_spans(text, reach):
                 if start > at or not at and not parts:
                     parts += [text[at:start], mask]
                 at = max(at, end)

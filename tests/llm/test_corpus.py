@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -92,19 +93,60 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def linked(text):
+    return [s for s in secret_scan.all_spans(text)[1] if s[2] in ("secret", "identifier")]
+
+
 def test_secrets():
     # Made-up credentials.
     scan = secret_scan.certain_spans
     assert scan('Token = "abcdefghijkl" AKIAABCDEFGHIJKLMN') == [(0, 21, "assign"), (23, 41, "access")]
     assert scan("secret: token: abcdefghijklmnop") == [] and scan("ſecret=abcdefghijklmnop") == []
     weak = "login: jdoe at db, pwd: hunter2"
-    assert [s[2] for s in secret_scan.linked_spans(weak, scan(weak))] == ["secret", "identifier"]
-    assert secret_scan.linked_spans("pwd: hunter2", []) == []
-    assert secret_scan.linked_spans("login: jdoe" + " " * 500 + "pwd: hunter2", []) == []
+    assert [s[2] for s in linked(weak)] == ["identifier", "secret"]
+    assert linked("pwd: hunter2") == []
+    assert linked("login: jdoe" + " " * 500 + "pwd: hunter2") == []
     for weak in ("login: jdoe, password: hunter2", "DB_USER=jdoe DB_PASS=hunter2", "user=jdoe MYSQL_PWD=hunter2", "login: jdoe, secret: token: hunter2"):
-        assert [s[2:] + (weak[:s[1]].endswith("hunter2"),) for s in secret_scan.linked_spans(weak, scan(weak))
+        assert [s[2:] + (weak[:s[1]].endswith("hunter2"),) for s in linked(weak)
                 if s[2] == "secret"] == [("secret", True)]
-    assert secret_scan.linked_spans("f(password=abcdefghijkl), x", scan("f(password=abcdefghijkl), x")) == []
+    assert linked("f(password=abcdefghijkl), x") == []
+
+
+def test_only_linked_parts_are_reported():
+    # Made up: one value that is several kinds of secret at once, and one that goes on behind a mark.
+    assert [s[2] for s in secret_scan.all_spans("password=0123456789abcdef0123XYZ")[1]] == ["assign", "hex"]
+    assert [s[2] for s in secret_scan.all_spans("password=abcdefghijkl!more7")[1]] == ["assign"]
+    assert [s[:2] for s in secret_scan.masked_spans("password=abcdefghijkl!more7")] == [(0, 21), (0, 27)]
+    assert len(linked("login: jdoe, password=abcdefghijkl!more7")) == 2
+
+
+def test_certain_secrets_equal_plain_expressions(spark):
+    """Many made-up texts of parts that begin, break and join secrets."""
+    draw = random.Random(6)
+    parts = ["password", "Api_Key", "apikey", "token", "=", ": ", ' "', "'", "AKIA", "abcdef0123456789", "ABCDEFGHIJKLMNOP", "é",
+             "𝄞", " ", "\n", "0123", "+/=", "!", "secret", "x"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
+    kinds = {"assign": (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|passwd|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+                        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+             "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+    for row in secret_scan.scan_secrets(documents(spark, texts)).collect():
+        want = sorted((m.start(), list(kinds).index(kind), m.end(), kind) for kind, (pattern, group, least) in kinds.items()
+                      for m in re.finditer(pattern, texts[row.doc_id]) if len(m[group]) >= least)
+        written = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in want)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(w[3] == k for w in want) for k in kinds)
+
+
+def test_language_of_a_text_does_not_depend_on_its_neighbours():
+    draw = np.random.default_rng(1)
+    model = language_id.LanguageModel(["de", "en", "fr"], draw.normal(0, 5, (language_id.BUCKETS, 3)).astype(np.float32), 0.5)
+
+    def chances(texts):
+        return np.concatenate([model.predict(b) for b in language_id.blocks.text_blocks(pa.array(texts))])
+
+    texts = ["le", "", "a", "und so weiter", "été", "x" * 50, " ", "the"]
+    alone = np.concatenate([chances([t]) for t in texts])
+    assert (chances(texts) == alone).all() and (chances(texts[::-1])[::-1] == alone).all()
 
 
 def test_secret_masks(spark, odd):
