@@ -264,6 +264,35 @@ def test_passages_in_another_order_and_repeated(spark):
     assert sorted(tuple(r) for r in rows) == [(1, 0, 79, 0, 130, 209), (1, 150, 209, 0, 0, 59), (1, 280, 339, 0, 0, 59)]
 
 
+def test_windows_cover_every_run_of_words():
+    """Each run of a made-up text lies in the window of its least shingle, and no window has a lower one."""
+    rng = np.random.default_rng(4)
+    first = np.array([0, 90, 90, 95, 300])
+    hashes = rng.integers(0, 2**63, 300).astype(np.uint64)
+    hashes[120:200] = hashes[40]
+    places, starts, ends = repeated_passages.compact_windows(hashes, first, 20)
+    ranks = [(int(h) >> 9, i) for i, h in enumerate(hashes)]
+    spans = {p: (a, b) for p, a, b in zip(places.tolist(), starts.tolist(), ends.tolist(), strict=True)}
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        for at in range(a, b - 19):
+            least = min(range(at, at + 20), key=ranks.__getitem__)
+            assert spans[least][0] <= at and spans[least][1] >= at + 20
+    for place, (a, b) in spans.items():
+        assert b - a >= 20 and place == min(range(a, b), key=ranks.__getitem__)
+
+
+def test_windows_of_one_document_are_left_out_in_any_batches(spark):
+    rng = random.Random(2)
+    rows = [(rng.randrange(40), rng.randrange(6), i, 0, 0, 0, 0) for i in range(150)] + [(99, 3, i, 0, 0, 0, 0) for i in range(50)]
+    documents_of = {key: {r[1] for r in rows if r[0] == key} for key, *_ in rows}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got = repeated_passages.shared_windows(spark.createDataFrame(rows, repeated_passages.WINDOW)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == sorted((*r, min(documents_of[r[0]])) for r in rows if len(documents_of[r[0]]) > 1)
+
+
 def test_common_phrases_hide_no_passage(spark):
     passage = prose(1, 60)
     phrases = [" ".join(passage.split()[at:at + 30]) for at in (0, 15, 30)]
