@@ -1,11 +1,13 @@
 """Near-copies of documents, by order MinHash: texts that share most of their shingles in the same order.
 
 For each of several hash functions, the shingles with the least hashes are taken and kept in text order.
-Documents that agree on such a tuple are candidates, and an alignment of their shingles decides.
+Documents that agree on such a tuple are candidates, and an alignment decides by the words that they have in
+common runs. So one changed word counts as one, though it changes five shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import blocks
-from starlens.llm.shingles import (common_chain, components, label_occurrences, shingle_hashes, shingles_of, text_keys,
+from starlens.llm.shingles import (SHINGLE, common_chain, components, label_occurrences, shingle_hashes, shingles_of, text_keys,
                                    with_texts)
 from starlens.session import written
 
-SIMILARITY = 0.8  # shared shingles in common order, of all shingles of both texts
-FUNCTIONS = 20  # tuples for each text: two texts at the least similarity share none with chance 2e-5
-TUPLE = 4  # shingles in a tuple
+SIMILARITY = 0.8  # words in runs of five that both texts have in the same order, of all words of both texts
+OVERLAP = 0.4  # candidates with a smaller share of common shingles are not compared
+FUNCTIONS = 24  # tuples for each text: two texts with half of their shingles in common share none with chance 0.04
+TUPLE = 3  # shingles in a tuple
 CLASSES = 1024  # of shingles, for an estimate before texts are compared
 
 
@@ -84,15 +87,14 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, text_key binary, size long, tuples array<long>, classes array<long>")
 
 
-def _may_be_similar(left: str, right: str, similarity: float) -> Column:
-    """False only for pairs whose sketches rule the similarity out.
+def _may_overlap(left: str, right: str, overlap: float = OVERLAP) -> Column:
+    """False only for pairs whose sketches rule out that they have this share of their shingles in common.
 
-    At the least similarity, a known share of the classes differs; more than three standard deviations
-    are left as room.
+    At that share, a known part of the classes differs; more than three standard deviations are left as room.
     """
-    union = F.greatest(f"{left}.size", f"{right}.size") * (2 / (1 + similarity))
-    expected = (1 - similarity) * CLASSES * (1 - F.exp(-union / CLASSES)) * 15 / 16
-    variance = expected * (similarity * F.least(F.lit(1.0), union / (2 * CLASSES)) + 1 / 16)
+    union = F.greatest(f"{left}.size", f"{right}.size") * (2 / (1 + overlap))
+    expected = (1 - overlap) * CLASSES * (1 - F.exp(-union / CLASSES)) * 15 / 16
+    variance = expected * (overlap * F.least(F.lit(1.0), union / (2 * CLASSES)) + 1 / 16)
 
     def differing(a: Column, b: Column) -> Column:
         bits = a.bitwiseXOR(b)
@@ -104,24 +106,40 @@ def _may_be_similar(left: str, right: str, similarity: float) -> Column:
     return different <= expected + 3.5 * F.sqrt(variance)
 
 
+def _words(size: str) -> Column:
+    """Words of a text with so many shingles; shorter texts have one, and are similar to their copies only."""
+    return F.col(size) + (SHINGLE - 1)
+
+
 def _sizes_allow(left: str, right: str, similarity: float) -> Column:
-    return F.least(left, right) >= similarity * F.greatest(left, right)
+    return F.least(_words(left), _words(right)) >= similarity * F.greatest(_words(left), _words(right))
+
+
+def _size_step(size: str, similarity: float) -> Column:
+    """A number for the length of a text; those of two similar texts differ by one at most."""
+    return F.floor(F.log(_words(size)) / (1.001 * -math.log(similarity)))
+
+
+def words_in_runs(places: np.ndarray) -> int:
+    """The words that shingles at these rising places cover."""
+    return int(np.minimum(np.diff(places), SHINGLE).sum()) + SHINGLE if len(places) else 0
 
 
 def align_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (left, right) whose aligned shingles reach the similarity.
+    """The pairs (left, right) whose aligned words reach the similarity.
 
-    Shingles that both texts have in common order are counted, within the band that the similarity
-    leaves, and divided by all shingles of both texts.
+    Shingles that both texts have in common order are aligned, within the band that the similarity
+    leaves. The words that they cover are divided by all words of both texts.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for left, right in zip(shingles_of(batch.column("left_text")), shingles_of(batch.column("right_text")),
                                    strict=True):
-                band = int(np.ceil(min(len(left), len(right)) * (1 - similarity) / similarity))
-                common = len(common_chain(left, right, band)[0])
-                similar.append(common >= similarity * (len(left) + len(right) - common))
+                words = len(left) + SHINGLE - 1, len(right) + SHINGLE - 1
+                band = int(np.ceil(min(words) * (1 - similarity) / similarity))
+                common = min(map(words_in_runs, common_chain(left, right, band)))
+                similar.append(common >= similarity * (sum(words) - common))
             yield batch.select(["left", "right"]).filter(pa.array(similar, pa.bool_()))
 
     return with_texts(pairs, texts).select("left", "right", "left_text", "right_text").mapInArrow(
@@ -131,11 +149,12 @@ def align_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: doc_id and class_id, the smallest doc_id of the documents linked to it.
 
-    Two documents are linked if they have the same words, or if their five-word shingles reach
-    ``similarity``. Copies are put together first. Then, in every group that agrees on a tuple, each
-    document is compared with the smallest one; documents that are not linked by that are compared with
-    those of other classes in the group. So a group of thousands of near-copies takes thousands of
-    comparisons, not millions, and no candidate pair between two classes is left out.
+    Two documents are linked if they have the same words, or if the words in their common five-word runs
+    reach ``similarity`` (below 1). Copies are put together first. Then, in every group that agrees on a
+    tuple, each document is compared with the smallest one; documents that are not linked by that are
+    compared with those of other classes in the group that are about as long. So a group of thousands of
+    near-copies takes thousands of comparisons, not millions, and no candidate pair between two classes is
+    left out.
 
     Null and empty texts are copies of each other. Rows without a doc_id are left out, and rows that
     repeat a doc_id count as one document, which belongs to its smallest class. Other columns are ignored.
@@ -161,11 +180,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     apart = (placed.join(placed.where("id = first").select("tuple", F.col("component").alias("first_component")), "tuple")
              .withColumn("apart", F.col("component") != F.col("first_component")))
     mixed = written(apart.join(apart.where("apart").select("tuple").distinct(), "tuple", "left_semi")
-                    .where("id != first").join(different, "id"), "mixed-groups")
-    pairs = mixed.where("apart").alias("l").join(mixed.alias("r"), (
-        F.col("l.tuple") == F.col("r.tuple")) & (F.col("l.component") != F.col("r.component"))
+                    .where("id != first").join(different, "id").withColumn("step", _size_step("size", similarity)),
+                    "mixed-groups")
+    near = mixed.where("apart").withColumn("near_step", F.explode(F.sequence(F.col("step") - 1, F.col("step") + 1)))
+    pairs = near.alias("l").join(mixed.alias("r"), (F.col("l.tuple") == F.col("r.tuple"))
+        & (F.col("l.near_step") == F.col("r.step")) & (F.col("l.component") != F.col("r.component"))
         & (~F.col("r.apart") | (F.col("l.id") < F.col("r.id"))) & _sizes_allow("l.size", "r.size", similarity)
-        & _may_be_similar("l", "r", similarity)
+        & _may_overlap("l", "r")
         & (F.array_min(F.array_intersect("l.tuples", "r.tuples")) == F.col("l.tuple")))
     more = align_pairs(pairs.select(F.least("l.id", "r.id").alias("left"), F.greatest("l.id", "r.id").alias("right")),
                        texts, similarity)

@@ -56,20 +56,27 @@ def test_chat_round_trip(spark):
     assert chat_format.conversation_digests(chat_format.reply_examples(df.limit(0))).count() == 0
 
 
+def words_in_common_runs(left, right):
+    """The words of either list that the longest chain of common five-word runs covers, the smaller count."""
+    runs = [{tuple(words[k:k + 5]): k for k in range(len(words) - 4)} for words in (left, right)]
+    chains = []
+    for run, i in runs[0].items():
+        if run in runs[1]:
+            j = runs[1][run]
+            chains.append(max((c for c in chains if c[-1][1] < j), key=len, default=[]) + [(i, j)])
+    best = max(chains, key=len, default=[])
+    return min(len({place[side] + n for place in best for n in range(5)}) for side in (0, 1))
+
+
 def brute_classes(texts):
-    shingles = {}
-    for i, text in texts.items():
-        words, seen = re.findall(r"[a-z0-9]+", text.lower()), Counter()
-        shingles[i] = set()
-        for k in range(max(1, len(words) - 4)) if words else []:
-            gram = tuple(words[k:k + 5])
-            shingles[i].add((gram, seen[gram]))
-            seen[gram] += 1
+    words = {i: re.findall(r"[a-z0-9]+", text.lower()) for i, text in texts.items()}
     classes = {i: i for i in texts}
     for i in sorted(texts):
         for j in sorted(texts):
-            common = len(shingles[i] & shingles[j])
-            if i < j and common >= 0.8 * (len(shingles[i]) + len(shingles[j]) - common):
+            if i >= j:
+                continue
+            common = words_in_common_runs(words[i], words[j])
+            if words[i] == words[j] or common and common >= 0.8 * (len(words[i]) + len(words[j]) - common):
                 low, high = sorted((classes[i], classes[j]))
                 classes = {k: low if c == high else c for k, c in classes.items()}
     return classes
@@ -79,20 +86,31 @@ def test_near_duplicates_match_brute_force(spark):
     texts = []
     for seed in range(12):
         words = prose(seed, 150).split()
-        for copy in range(5):
+        for copy in range(6):
             edited = list(words)
-            for place in random.Random(seed * 10 + copy).sample(range(150), copy):
-                edited[place] = "other"
+            for place in random.Random(seed * 10 + copy).sample(range(150), copy * 2):
+                edited[place] = ("other", "", "one more")[place % 3]
             texts.append(" ".join(edited))
     texts += [texts[0].upper() + "!", "", None, "few words", "Few words."]
     df = documents(spark, texts)
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(df).collect()}
     assert got == brute_classes({i: t or "" for i, t in enumerate(texts)})
+    assert all(got[seed * 6 + copy] == got[seed * 6] for seed in range(12) for copy in range(4))
     kept = near_duplicates.drop_near_duplicates(df)
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == set(got.values())
     assert near_duplicates.near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_documents_that_share_a_long_notice_stay_apart(spark):
+    """All agree on tuples of the notice, so their groups mix copies and strangers of many lengths."""
+    notice = prose(0, 120)
+    texts = [f"{prose(n, 40 + 7 * n)} {notice}" for n in range(1, 40)]
+    texts += [text.replace(text.split()[9], "changed", 1) for text in texts[::2]]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == brute_classes(dict(enumerate(texts)))
+    assert all(got[39 + n] == got[2 * n] for n in range(20))
+
+
 def linked(text):
     return [s for s in secret_scan.all_spans(text)[1] if s[2] in ("secret", "identifier")]
 
