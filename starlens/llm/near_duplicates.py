@@ -21,7 +21,7 @@ from starlens.llm.shingles import (SHINGLE, common_chain, components, label_occu
 from starlens.session import written
 
 SIMILARITY = 0.8  # words in runs of five that both texts have in the same order, of all words of both texts
-OVERLAP = 0.4  # candidates with a smaller share of common shingles are not compared
+OVERLAP = 0.5  # common share of shingles from which texts are compared, unless one leads their group
 FUNCTIONS = 24  # tuples for each text: two texts with half of their shingles in common share none with chance 0.04
 TUPLE = 3  # shingles in a tuple
 CLASSES = 1024  # of shingles, for an estimate before texts are compared
@@ -151,10 +151,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     Two documents are linked if they have the same words, or if the words in their common five-word runs
     reach ``similarity`` (below 1). Copies are put together first. Then, in every group that agrees on a
-    tuple, each document is compared with the smallest one; documents that are not linked by that are
-    compared with those of other classes in the group that are about as long. So a group of thousands of
-    near-copies takes thousands of comparisons, not millions, and no candidate pair between two classes is
-    left out.
+    tuple, each document is compared with the leader, the one that shares its tuples with most others and
+    so is closest to what the group was copied from. Documents that are not linked by that are compared
+    with those of other classes in the group, where length and sketch allow ``OVERLAP``. So a group of
+    thousands of near-copies takes thousands of comparisons, not millions.
 
     Null and empty texts are copies of each other. Rows without a doc_id are left out, and rows that
     repeat a doc_id count as one document, which belongs to its smallest class. Other columns are ignored.
@@ -165,22 +165,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.first("classes").alias("classes")).drop("text_key")
     different = written(copies.where("size > 0"), "different-texts")
     buckets = different.select("id", "size", F.explode("tuples").alias("tuple"))
-    groups = buckets.groupBy("tuple").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n"))
-    members = written(buckets.join(groups.where("n > 1"), "tuple"), "groups")
+    groups = buckets.groupBy("tuple").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(buckets.join(groups, "tuple"), "shared-tuples")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    leaders = shared.join(company, "id").groupBy("tuple").agg(
+        F.max_by(F.struct("id", "size"), F.struct("company", "id")).alias("leader"))
+    members = written(shared.drop("n").join(leaders, "tuple"), "groups")
 
     texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(
         members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "candidate-texts")
-    stars = members.where((F.col("id") > F.col("first.id")) & _sizes_allow("size", "first.size", similarity))
-    links = written(align_pairs(stars.select(F.col("first.id").alias("left"), F.col("id").alias("right")).distinct(),
+    stars = members.where((F.col("id") != F.col("leader.id")) & _sizes_allow("size", "leader.size", similarity))
+    links = written(align_pairs(stars.select(F.least("leader.id", "id").alias("left"),
+                                             F.greatest("leader.id", "id").alias("right")).distinct(),
                                 texts, similarity), "links")
     found = components(links).withColumnRenamed("doc_id", "id")
     placed = written(members.join(found, "id", "left").select(
-        "tuple", "id", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("first")), "placed")
-    apart = (placed.join(placed.where("id = first").select("tuple", F.col("component").alias("first_component")), "tuple")
-             .withColumn("apart", F.col("component") != F.col("first_component")))
+        "tuple", "id", F.coalesce("component", "id").alias("component"), F.col("leader.id").alias("leader")), "placed")
+    apart = (placed.join(placed.where("id = leader").select("tuple", F.col("component").alias("leader_component")), "tuple")
+             .withColumn("apart", F.col("component") != F.col("leader_component")))
     mixed = written(apart.join(apart.where("apart").select("tuple").distinct(), "tuple", "left_semi")
-                    .where("id != first").join(different, "id").withColumn("step", _size_step("size", similarity)),
+                    .where("id != leader").join(different, "id").withColumn("step", _size_step("size", similarity)),
                     "mixed-groups")
     near = mixed.where("apart").withColumn("near_step", F.explode(F.sequence(F.col("step") - 1, F.col("step") + 1)))
     pairs = near.alias("l").join(mixed.alias("r"), (F.col("l.tuple") == F.col("r.tuple"))
