@@ -21,9 +21,9 @@ from starlens.llm.shingles import (SHINGLE, common_chain, components, label_occu
 from starlens.session import written
 
 SIMILARITY = 0.8  # words in runs of five that both texts have in the same order, of all words of both texts
-OVERLAP = 0.5  # common share of shingles from which texts are compared, unless one leads their group
-FUNCTIONS = 24  # tuples for each text: two texts with half of their shingles in common share none with chance 0.04
-TUPLE = 3  # shingles in a tuple
+OVERLAP = 0.7  # common share of shingles from which texts are compared, unless one leads their group
+FUNCTIONS = 20  # tuples for each text: two texts with 60 % of their shingles in common share none with chance 0.06
+TUPLE = 4  # shingles in a tuple
 CLASSES = 1024  # of shingles, for an estimate before texts are compared
 
 
