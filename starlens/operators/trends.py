@@ -106,3 +106,42 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
                             & (F.col("due_date") < F.col("shipping_date"))).alias("late_lines"),
                  F.count_if(F.col("shipping_date") < F.col("order_date")).alias("early_anomalies"))
             .orderBy("order_date"))
+
+
+def revenue_change_drivers(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's revenue change from the year before, split into prices, quantities and range.
+
+    Products sold in both years give the effect of their mean price and of their quantity; all others were
+    added, dropped or have no units, and give the range effect. The lines are summed per year and product
+    before the catalogue is joined, and every sum counts for its own year and, as the past, for the next one.
+    """
+    keyed = dated(sales).groupBy(F.year("order_date").alias("year"), "product_key").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("s"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("q"))
+    catalogue = products.groupBy(F.col("product_key").alias("_pk"), "category").agg(F.count(F.lit(1)).alias("_rows"))
+    copies = F.coalesce("_rows", F.lit(1))
+    totals = (keyed.join(catalogue, F.col("product_key") == F.col("_pk"), "left")
+              .select("year", "category", "product_key", (F.col("s") * copies).alias("s"), (F.col("q") * copies).alias("q")))
+    both = totals.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    now, past = F.col("later") == 0, F.col("later") == 1
+
+    def total(value: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(value)).otherwise(0))
+
+    per_product = both.groupBy((F.col("year") + F.col("later")).alias("order_year"), "category", "product_key").agg(
+        total("s", now).alias("s1"), total("q", now).alias("q1"), total("s", past).alias("s0"), total("q", past).alias("q0"),
+        F.bool_or(now).alias("now"), F.bool_or(past).alias("past"))
+    kept = (F.col("q0") > 0) & (F.col("q1") > 0)
+    price_before = F.try_divide(F.col("s0").cast("double"), F.col("q0"))
+    price = F.try_divide(F.col("s1").cast("double"), F.col("q1"))
+    change = F.col("s1") - F.col("s0")
+
+    def effect(value: Column) -> Column:
+        return F.round(F.sum(F.when(kept, value).otherwise(0.0)), 2)
+
+    return (per_product.groupBy("order_year", "category")
+            .agg(F.sum(change).alias("sales_change"),
+                 effect((price - price_before) * F.col("q1")).alias("price_effect"),
+                 effect((F.col("q1") - F.col("q0")) * price_before).alias("quantity_effect"),
+                 F.sum(F.when(kept, 0).otherwise(change)).alias("range_effect"),
+                 F.bool_or("now").alias("now"), F.bool_or("past").alias("past"))
+            .where("now and past").drop("now", "past"))

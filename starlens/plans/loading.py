@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starlens.model import Star, read_table
 from starlens.session import new_run_folder
 from starlens.sources import loads
+from starlens.sources.landed import shop_deliveries
 from starlens.sources.warehouse import Warehouse
 
 
@@ -61,6 +62,10 @@ def clean_star(spark: SparkSession, folder: str, warehouse: str | None = None) -
     return loads.clean_star(_warehouse(spark, warehouse), Star.read(spark, folder))
 
 
+def monitor_shop_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines and revenue that each shop's sales feed delivered per day, with the days of silence."""
+    return shop_deliveries(read_table(spark, folder, "landed_lines"))
+
 
 def parsed_feed_sql(feed: str, first_delivery_only: bool = True) -> str:
     """SQL of a feed's well-formed data lines, typed by the feed's schema, with file and line number."""
@@ -110,3 +115,27 @@ LOAD_SALES_SQL = _load_sql("fact_sales")
 LOAD_CUSTOMERS_SQL = _load_sql("dim_customers")
 
 LOAD_PRODUCTS_SQL = _load_sql("dim_products")
+
+MONITOR_SHOP_FEEDS_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN contains(file_name, '/') THEN split_part(file_name, '/', 1) ELSE '' END AS shop
+           FROM landed_lines WHERE feed = 'fact_sales'),
+d AS (SELECT shop, file_name, landed_at, count(*) FILTER (line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS n,
+             landed_at = min(landed_at) OVER (PARTITION BY file_name) AS is_first
+      FROM l GROUP BY shop, file_name, landed_at),
+g AS (SELECT file_name, landed_at, count(*) AS good, sum(sales_amount) AS sales
+      FROM ({parsed_feed_sql("fact_sales")}) GROUP BY ALL),
+days AS (
+  SELECT shop, CAST(landed_at AS DATE) AS landed_date, count(*) FILTER (is_first) AS new_files,
+         count(*) FILTER (NOT is_first) AS redelivered_files, sum(coalesce(good, 0)) AS loaded_lines,
+         sum(n - coalesce(good, 0)) FILTER (is_first) AS rejected_lines, sum(sales) AS total_sales
+  FROM d LEFT JOIN g USING (file_name, landed_at) GROUP BY ALL),
+calendar AS (
+  SELECT shop, CAST(unnest(generate_series(min(landed_date), (SELECT max(landed_date) FROM days), INTERVAL 1 DAY)) AS DATE)
+         AS landed_date FROM days GROUP BY shop)
+SELECT shop, landed_date, coalesce(new_files, 0) AS new_files, coalesce(redelivered_files, 0) AS redelivered_files,
+       CAST(coalesce(loaded_lines, 0) AS BIGINT) AS loaded_lines,
+       CAST(coalesce(rejected_lines, 0) AS BIGINT) AS rejected_lines, CAST(total_sales AS BIGINT) AS total_sales,
+       CAST(landed_date - (SELECT max(e.landed_date) FROM days e WHERE e.shop = c.shop AND e.new_files > 0
+                           AND e.landed_date <= c.landed_date) AS INTEGER) AS silent_days
+FROM calendar c LEFT JOIN days USING (shop, landed_date)
+"""

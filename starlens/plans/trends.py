@@ -81,6 +81,11 @@ def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return t.shipping_lead_times(_sales(spark, folder))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    star = Star.read(spark, folder)
+    return t.revenue_change_drivers(star.sales, star.products)
+
+
 _MEASURES = """CAST(sum(sales_amount) AS BIGINT) AS total_sales,
        CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers,
        CAST(sum(quantity) AS BIGINT) AS total_quantity"""
@@ -183,3 +188,25 @@ SELECT {_MONTH} AS order_date,
        CAST(count(*) FILTER (WHERE shipping_date < order_date) AS BIGINT) AS early_anomalies
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH t AS (
+  SELECT year(f.order_date) AS y, p.category AS c, f.product_key AS k,
+         coalesce(sum(f.sales_amount), 0) AS s, coalesce(sum(f.quantity), 0) AS q
+  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY ALL),
+years AS (SELECT DISTINCT y, c FROM t),
+spans AS (SELECT n.y, n.c FROM years n JOIN years b ON b.y = n.y - 1 AND b.c IS NOT DISTINCT FROM n.c),
+keys AS (SELECT DISTINCT spans.y, spans.c, t.k FROM spans JOIN t
+         ON t.c IS NOT DISTINCT FROM spans.c AND t.y BETWEEN spans.y - 1 AND spans.y),
+x AS (
+  SELECT keys.y, keys.c, coalesce(n.s, 0) AS s1, coalesce(n.q, 0) AS q1, coalesce(b.s, 0) AS s0, coalesce(b.q, 0) AS q0
+  FROM keys
+  LEFT JOIN t n ON n.y = keys.y AND n.c IS NOT DISTINCT FROM keys.c AND n.k IS NOT DISTINCT FROM keys.k
+  LEFT JOIN t b ON b.y = keys.y - 1 AND b.c IS NOT DISTINCT FROM keys.c AND b.k IS NOT DISTINCT FROM keys.k)
+SELECT CAST(y AS INTEGER) AS order_year, c AS category, CAST(sum(s1 - s0) AS BIGINT) AS sales_change,
+       round(coalesce(sum((s1 / q1 - s0 / q0) * q1) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS price_effect,
+       round(coalesce(sum((q1 - q0) * (s0 / q0)) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS quantity_effect,
+       CAST(coalesce(sum(s1 - s0) FILTER (q0 <= 0 OR q1 <= 0), 0) AS BIGINT) AS range_effect
+FROM x GROUP BY ALL
+"""

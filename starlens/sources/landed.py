@@ -8,7 +8,7 @@ carry no data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.model import CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
@@ -63,3 +63,37 @@ def quarantine(landed: DataFrame) -> DataFrame:
     """Malformed data lines of every delivery of every feed, re-deliveries included."""
     parts = [rejected_lines(parse_feed(feed_lines(landed, feed), feed)) for feed in FEEDS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def shop_deliveries(landed: DataFrame) -> DataFrame:
+    """What the sales feed of every shop delivered on every day, from its first delivery to the last of any shop.
+
+    A file's shop is its name up to the first slash. Lines count for the day of the file's first delivery;
+    later ones are only counted as re-deliveries. One pass parses the lines and sums them per delivery, so a
+    large file is no single task's work; everything after that is as small as the list of deliveries.
+    """
+    feed = "fact_sales"
+    lines = feed_lines(landed, feed)
+    schema, bounds = FEEDS[feed]
+    data = (F.col("line_no") != 1) & (strip_line_end(F.col("line")) != "")
+    good = data & F.col("reason").isNull()
+    deliveries = parse_lines(lines, schema, bounds=bounds).groupBy("file_name", "landed_at").agg(
+        F.count_if(good).alias("loaded"), F.count_if(data & F.col("reason").isNotNull()).alias("rejected"),
+        F.sum(F.when(good, F.col("sales_amount"))).alias("sales"))
+    is_first = F.col("landed_at") == F.min("landed_at").over(Window.partitionBy("file_name"))
+    shop = F.when(F.contains("file_name", F.lit("/")), F.substring_index("file_name", "/", 1)).otherwise("")
+    first = F.col("is_first")
+    days = (deliveries.withColumn("is_first", is_first)
+            .groupBy(shop.alias("shop"), F.to_date("landed_at").alias("landed_date"))
+            .agg(F.count_if(first).alias("new_files"), F.count_if(~first).alias("redelivered_files"),
+                 F.sum(F.when(first, F.col("loaded")).otherwise(0)).alias("loaded_lines"),
+                 F.sum(F.when(first, F.col("rejected")).otherwise(0)).alias("rejected_lines"),
+                 F.sum(F.when(first, F.col("sales"))).alias("total_sales")))
+    last_day = lines.agg(F.to_date(F.max("landed_at"))).scalar()
+    calendar = days.groupBy("shop").agg(F.min("landed_date").alias("start")).select(
+        "shop", F.explode(F.sequence("start", last_day)).alias("landed_date"))
+    counts = ["new_files", "redelivered_files", "loaded_lines", "rejected_lines"]
+    so_far = Window.partitionBy("shop").orderBy("landed_date")
+    latest = F.max(F.when(F.col("new_files") > 0, F.col("landed_date"))).over(so_far)
+    return (calendar.join(days, ["shop", "landed_date"], "left").fillna(0, counts)
+            .select("shop", "landed_date", *counts, "total_sales", F.datediff("landed_date", latest).alias("silent_days")))
