@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.model import Star, read_table
+from starlens.model import CUSTOMERS_SCHEMA, Star, read_table
+from starlens.operators.erasure import PERSONAL, expired_keys, without_expired_lines, without_personal_data
 from starlens.session import new_run_folder
 from starlens.sources import loads
 from starlens.sources.landed import shop_deliveries
@@ -62,6 +63,26 @@ def clean_star(spark: SparkSession, folder: str, warehouse: str | None = None) -
     return loads.clean_star(_warehouse(spark, warehouse), Star.read(spark, folder))
 
 
+def expire_customer_data(spark: SparkSession, folder: str, as_of=None, years: int = 3,
+                         warehouse: str | None = None) -> DataFrame:
+    """Erase the personal data of customers inactive for ``years``; sales and their breakdowns stay as they are.
+
+    The stored customers and landed lines (at first those of ``folder``) are replaced in one commit, so reloads
+    from the stored lines don't bring the data back. Folders of earlier versions are left to the owner of the
+    warehouse to delete.
+    """
+    wh = _warehouse(spark, warehouse)
+    stored = wh.snapshot()
+    sales, customers, landed = (stored[name] if name in stored else read_table(spark, folder, name)
+                                for name in ("fact_sales", "dim_customers", "landed_lines"))
+    pub = wh.begin()
+    expired = pub.write("_expired_keys", expired_keys(Star(sales, customers, read_table(spark, folder, "dim_products")), as_of, years))
+    erased = pub.write("dim_customers", without_personal_data(customers, expired))
+    pub.write("landed_lines", without_expired_lines(landed, expired))
+    pub.commit()
+    return erased
+
+
 def monitor_shop_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Files, lines and revenue that each shop's sales feed delivered per day, with the days of silence."""
     return shop_deliveries(read_table(spark, folder, "landed_lines"))
@@ -139,3 +160,12 @@ SELECT shop, landed_date, coalesce(new_files, 0) AS new_files, coalesce(redelive
                            AND e.landed_date <= c.landed_date) AS INTEGER) AS silent_days
 FROM calendar c LEFT JOIN days USING (shop, landed_date)
 """
+
+EXPIRE_CUSTOMER_DATA_SQL = f"""
+WITH activity AS (
+  SELECT customer_key AS k, greatest(max(create_date), (SELECT max(order_date) FROM fact_sales f
+                                                        WHERE f.customer_key = c.customer_key)) AS last_day
+  FROM dim_customers c GROUP BY customer_key)
+SELECT {", ".join(f"CASE WHEN k IS NULL THEN {c} END AS {c}" if c in PERSONAL else c for c in CUSTOMERS_SCHEMA.names)}
+FROM dim_customers LEFT JOIN (FROM activity WHERE last_day < current_date - INTERVAL 3 YEAR) ON k = customer_key
+"""
