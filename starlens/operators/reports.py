@@ -2,12 +2,12 @@
 
 Each report groups dated sales lines by the attributes of the matching dimension
 rows. Rather than joining every sales line to the dimension, the lines are first
-aggregated per fact key (sums, first and last date, exact distinct counts), so a
-hot customer or product is collapsed by partial aggregation before any shuffle on
-the key, and the dimension join sees one row per key. A report group always
-carries the dimension key, so its distinct counts are the key's own; only the one
-group of unmatched keys spans several keys. Its sums come from the per-key totals
-too, and its distinct counts from the lines or pairs that match no dimension row.
+aggregated per fact key: they are dealt by key and order into even parts, so
+neither a hot customer or product nor a long history fills a task, and the
+dimension join sees one row per key. A report group always carries the dimension
+key, so its distinct counts are the key's own; only the one group of unmatched keys
+spans several keys. Its sums come from the per-key totals too, and its distinct
+counts from the lines that match no dimension row.
 """
 
 from __future__ import annotations
@@ -19,61 +19,48 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import (age_group, as_of_date, buyer_segment, full_name, month_diff,
                                         product_segment, year_diff)
+from starlens.functions.parts import in_parts
 from starlens.model import Star
+from starlens.session import written
 
 FACT_KEY = "_fact_key"
 
 
-def _line_measures(other_key: str) -> list[Column]:
-    """Aggregates of a set of sales lines; sums and counts here can be re-added across dimension copies."""
+def _totals() -> list[Column]:
+    """Aggregates that add up the figures of orders, keys or copies of a key."""
+    return [F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"),
+            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+            F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n")]
+
+
+def key_totals(dated: DataFrame, key: str, other_key: str) -> DataFrame:
+    """Line measures per fact key, with its numbers of distinct orders and of distinct values of ``other_key``."""
     ratio = F.try_divide(F.col("sales_amount").cast("double"), F.col("quantity"))
     ratio = F.when(F.col("quantity") != 0, ratio)
-    return [F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct(other_key).alias("total_others"),
-            F.sum(ratio).alias("ratio_sum"),
-            F.count(ratio).alias("ratio_n")]
-
-
-def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str,
-                  group_cols: Sequence[Column], small_dim: bool = False) -> DataFrame:
-    """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines.
-
-    With ``small_dim`` the dimension is a catalogue that Spark can broadcast, so lines are matched where they
-    are. Else the keys without a dimension row are found first, and only their lines are counted again.
-    """
-    keyed = dated.groupBy(F.col(key).alias(FACT_KEY)).agg(*_line_measures(other_key))
+    lines = dated.withColumnRenamed(key, FACT_KEY)
+    orders = (in_parts(lines, FACT_KEY, "order_number").groupBy(FACT_KEY, "order_number")
+              .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+                   F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
+                   F.sum(ratio).alias("ratio_sum"), F.count(ratio).alias("ratio_n")))
+    others = in_parts(lines.select(FACT_KEY, other_key), FACT_KEY, other_key).distinct()
+    return (orders.unionByName(others, allowMissingColumns=True).groupBy(FACT_KEY)
+            .agg(*_totals(), F.count("order_number").alias("total_orders"), F.count(other_key).alias("total_others")))
+
+
+def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str, group_cols: Sequence[Column]) -> DataFrame:
+    """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines."""
+    keyed = written(key_totals(dated, key, other_key), "key-totals")
     groups = dim.select(F.col(key).alias("_dim_key"), *group_cols)
     names = groups.columns[1:]
-    matched = (keyed.join(groups, F.col(FACT_KEY) == F.col("_dim_key"), "inner")
-               .groupBy(*names)
-               .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"),
-                    F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
-                    F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others"),
-                    F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n")))
-    # Keys with no dimension row, and the NULL key, which never matches.
-    known = dim.select(F.col(key).alias("_dim_key"))
-    if small_dim:
-        stray = dated.join(known, F.col(key) == F.col("_dim_key"), "left_anti")
-    else:
-        # Keys are few beside lines, and unknown ones fewer, so lines are picked out by them where they are.
-        keys = dated.select(F.col(key).alias(FACT_KEY)).distinct().join(known, F.col(FACT_KEY) == F.col("_dim_key"), "left_anti")
-        stray = dated.join(keys, F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi")
-    counts = stray.agg(F.struct(F.count_distinct("order_number").alias("orders"),
-                                F.count_distinct(other_key).alias("others"))).scalar()
-    orders, others = counts["orders"], counts["others"]
-    unmatched = (keyed.join(known, F.col(FACT_KEY) == F.col("_dim_key"), "left_anti")
-                 .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"),
-                      F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
-                      F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n"),
-                      F.count(F.lit(1)).alias("_keys"))
-                 .where(F.col("_keys") > 0)
-                 .select(*[F.lit(None).cast(dict(groups.dtypes)[n]).alias(n) for n in names],
-                         "total_sales", "total_quantity", "first_order", "last_order",
-                         orders.alias("total_orders"), others.alias("total_others"), "ratio_sum", "ratio_n"))
+    same_key = F.col(FACT_KEY) == F.col("_dim_key")
+    matched = keyed.join(groups, same_key).groupBy(*names).agg(
+        *_totals(), F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others"))
+    # Keys with no dimension row, and the NULL key, which never matches. They are few, so lines are picked out where they are.
+    unknown = written(keyed.join(groups.select("_dim_key"), same_key, "left_anti"), "unknown-keys")
+    counts = dated.join(unknown.select(FACT_KEY), F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi").agg(
+        F.count_distinct("order_number").alias("total_orders"), F.count_distinct(other_key).alias("total_others"))
+    unmatched = (unknown.agg(*_totals(), F.count(F.lit(1)).alias("_keys")).where(F.col("_keys") > 0).drop("_keys")
+                 .crossJoin(counts).withColumns({n: F.lit(None).cast(groups.schema[n].dataType) for n in names}))
     return matched.unionByName(unmatched)
 
 
@@ -115,7 +102,7 @@ def product_report(star: Star, as_of=None) -> DataFrame:
     ref = as_of_date(as_of)
     groups = [F.col("product_key"), F.col("product_name"), F.col("category"), F.col("subcategory"),
               F.col("cost").alias("product_cost")]
-    totals = entity_totals(star.dated_sales, star.products, "product_key", "customer_key", groups, small_dim=True)
+    totals = entity_totals(star.dated_sales, star.products, "product_key", "customer_key", groups)
     per_order, per_month = _averages("total_sales", "total_orders", "lifespan")
     avg_price = F.round(F.col("ratio_sum") / F.col("ratio_n"), 1)
     return (totals.withColumn("lifespan", month_diff("first_order", "last_order"))
