@@ -8,12 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.functions.parts import in_parts
 from starlens.model import Star
 
 
 def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """Distinct rows that occur more than once, with their number of copies (NULLs compare equal)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) > 1)
+    """Distinct rows that occur more than once, with their number of copies (NULLs compare equal).
+
+    Most rows occur once, so counting them before they are dealt out would only fill each task's memory.
+    """
+    return in_parts(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) > 1)
 
 
 def repeated_keys(df: DataFrame, key: str, dimension: str) -> DataFrame:

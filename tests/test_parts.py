@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from starlens.functions.parts import in_parts
+from starlens.operators.quality import duplicate_rows
 from starlens.operators.reports import key_totals
 
 SALES = ("order_number string, product_key long, customer_key long, order_date date, shipping_date date, due_date date, "
@@ -35,3 +36,9 @@ def test_customer_and_product_totals_are_grouped_in_parts(spark):
     sales = spark.createDataFrame([("a", 1, 2, None, None, None, 5, 1, 5)], SALES)
     assert dealt_first(key_totals(sales, "customer_key", "product_key"))
     assert dealt_first(key_totals(sales, "product_key", "customer_key"))
+
+
+def test_repeated_rows_are_counted_in_parts(spark):
+    row = ("a", 1, 2, None, None, None, 5, 1, 5)
+    found = duplicate_rows(spark.createDataFrame([row, row, (*row[:-1], None)], SALES))
+    assert dealt_first(found) and [tuple(r) for r in found.collect()] == [(*row, 2)]
