@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import datetime
 import io
 
 from starlens.functions.parts import in_parts
+from starlens.model import Star
+from starlens.operators import segments
 from starlens.operators.quality import duplicate_rows
 from starlens.operators.reports import key_totals
 
@@ -42,3 +45,12 @@ def test_repeated_rows_are_counted_in_parts(spark):
     row = ("a", 1, 2, None, None, None, 5, 1, 5)
     found = duplicate_rows(spark.createDataFrame([row, row, (*row[:-1], None)], SALES))
     assert dealt_first(found) and [tuple(r) for r in found.collect()] == [(*row, 2)]
+
+
+def test_customer_orders_are_summed_in_parts(spark, monkeypatch):
+    sales = spark.createDataFrame([("a", 1, 2, datetime.date(2025, 1, 1), None, None, 5, 1, 5)] * 2, SALES)
+    customers = spark.createDataFrame([(2, datetime.date(1990, 1, 1))] * 2, "customer_key long, birthdate date")
+    stored = []
+    monkeypatch.setattr(segments, "written", lambda df, job: stored.append(df) or df)
+    found = segments.age_group_sales(Star(sales, customers, customers), "2025-06-01").collect()
+    assert [tuple(r) for r in found] == [("25-40", 1, 1, 20)] and dealt_first(stored[0])
