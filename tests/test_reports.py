@@ -6,11 +6,12 @@ import datetime
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from conftest import rows_of, sample_folder
 from starlens.functions.columns import buyer_segment, cost_range
-from starlens.operators.baskets import association_rules, lift
+from starlens.operators.baskets import association_rules, count_pairs, lift
 from starlens.plans import reports
 
 AS_OF = datetime.date(2026, 1, 15)
@@ -120,3 +121,13 @@ def test_rules_match_brute_force(spark):
             if not a & b and both >= 0.3 * 6 and both / count[x] >= 0.7:
                 want[x, y] = (both, both / 6, both / count[x], both / count[x] / (count[y] / 6))
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_pairs_of_products_are_counted_by_basket(spark):
+    baskets = [[30, 10, 20], [20, 10], [30], []]
+    counted = count_pairs(spark.createDataFrame([(b,) for b in baskets], "products array<bigint>"), np.array([30, 10, 20]))
+    got = defaultdict(int)
+    for row in counted.collect():
+        for other, common in zip(row.others, row.common, strict=True):
+            got[row.product, other] += common
+    assert got == {(0, 0): 2, (1, 1): 2, (2, 2): 2, (0, 1): 1, (1, 0): 1, (0, 2): 1, (2, 0): 1, (1, 2): 2, (2, 1): 2}
