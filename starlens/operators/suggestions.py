@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import as_of_date
+from starlens.operators.baskets import count_pairs, places_of
 from starlens.operators.segments import buyer_activity
 from starlens.session import written
 
@@ -43,19 +44,46 @@ def purchase_sequences(sales: DataFrame, min_support: float = 0.05) -> DataFrame
         (F.col("total_customers") / F.col("started")).alias("confidence"))
 
 
-def product_links(baskets: DataFrame, links: int = LINKS) -> DataFrame:
-    """The ``links`` products most alike in buyers to each product, with strength (cosine, in millionths)."""
-    buyers = baskets.select(F.explode("products").alias("product_key")).groupBy("product_key").agg(
-        F.count(F.lit(1)).alias("buyers"))
-    pairs = (baskets.select(F.explode("products").alias("product_key"), "products")
-             .select("product_key", F.explode("products").alias("other")).where("product_key <> other")
-             .groupBy("product_key", "other").agg(F.count(F.lit(1)).alias("common")))
-    others = buyers.select(F.col("product_key").alias("other"), F.col("buyers").alias("other_buyers"))
-    cosine = F.col("common") / F.sqrt(F.col("buyers").cast("double") * F.col("other_buyers"))
-    order = Window.partitionBy("product_key").orderBy(F.desc("strength"), "other")
-    return (pairs.join(buyers, "product_key").join(others, "other")
-            .select("product_key", "other", F.round(cosine * 1_000_000).cast("long").alias("strength"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= links).drop("place"))
+def product_links(baskets: DataFrame, keys: np.ndarray, buyers: np.ndarray, links: int = LINKS) -> DataFrame:
+    """The ``links`` products most alike in buyers to each product, with strength (cosine, in millionths).
+
+    Products are given by their places in ``keys``; ``buyers`` are their numbers of customers.
+    """
+    rank = np.argsort(np.argsort(keys))
+
+    def strongest(product: int, common: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        common[product] = 0
+        others = np.flatnonzero(common)
+        cosine = common[others] / np.sqrt(buyers[product].astype(float) * buyers[others])
+        strength = np.floor(cosine * 1_000_000 + 0.5).astype(np.int64)
+        order = rank[others] - strength * len(keys)
+        if len(order) > links:
+            best = np.argpartition(order, links)[:links]
+            others, strength, order = others[best], strength[best], order[best]
+        order = np.argsort(order)
+        return product, others[order], strength[order]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(*row) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([c], pa.list_(pa.int32())) for c in row[1:])],
+                                              ["product", "others", "strength"])
+
+        current, total = None, np.zeros(len(keys), np.int64)
+        for batch in batches:
+            others, common = (batch.column(c).flatten().to_numpy() for c in ("others", "common"))
+            starts = batch.column("others").offsets.to_numpy()
+            starts = starts - starts[0]
+            for product, a, b in zip(batch.column("product").to_pylist(), starts[:-1], starts[1:], strict=True):
+                if product != current:
+                    if current is not None:
+                        yield batch_of(*strongest(current, total))
+                    current, total[:] = product, 0
+                total[others[a:b]] += common[a:b]
+        if current is not None:
+            yield batch_of(*strongest(current, total))
+
+    return (count_pairs(baskets, keys).repartition("product").sortWithinPartitions("product")
+            .mapInArrow(link, "product int, others array<int>, strength array<int>"))
 
 
 def suggest_products(sales: DataFrame, products: DataFrame, as_of=None, n: int = 5, links: int = LINKS) -> DataFrame:
@@ -64,36 +92,44 @@ def suggest_products(sales: DataFrame, products: DataFrame, as_of=None, n: int =
     A product scores by its links to everything the customer bought. Equal scores, none included, go by the
     number of buyers, so that customers without links get what most others have. Only links between
     products and their numbers of buyers reach the driver and the tasks, and both grow with the catalogue alone.
+    A customer's scores cover the linked and the most popular products, not the whole catalogue.
     """
-    schema = "customer_key long, product_rank int, product_key long"
     known = products.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     baskets = written(buyer_activity(sales).where(F.col("order_date") <= as_of_date(as_of))
                       .join(known, "product_key", "left_semi").groupBy("customer_key")
                       .agg(F.collect_set("product_key").alias("products")), "baskets")
-    popular = [row.product_key for row in baskets.select(F.explode("products").alias("product_key"))
-               .groupBy("product_key").count().orderBy(F.desc("count"), "product_key").collect()]
-    place = {key: i for i, key in enumerate(popular)}
-    near = np.zeros((len(popular), links), np.int64)
-    strength = np.zeros((len(popular), links), np.int64)
-    filled = np.zeros(len(popular), np.int64)
-    for row in product_links(baskets, links).collect():
-        own = place[row.product_key]
-        near[own, filled[own]], strength[own, filled[own]] = place[row.other], row.strength
-        filled[own] += 1
-    shared = sales.sparkSession.sparkContext.broadcast((np.array(popular, dtype=np.int64), place, near, strength))
+    popular = (baskets.select(F.explode("products").alias("product_key")).groupBy("product_key").count()
+               .orderBy(F.desc("count"), "product_key").toArrow())
+    keys, buyers = (popular[c].to_numpy() for c in ("product_key", "count"))
+    near = np.zeros((len(keys), links), np.int32)
+    strength = np.zeros((len(keys), links), np.int32)
+    for batch in product_links(baskets, keys, buyers, links).toArrow().to_batches():
+        sizes = np.diff(batch.column("others").offsets.to_numpy())
+        own = np.repeat(batch.column("product").to_numpy(), sizes)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        near[own, at], strength[own, at] = (batch.column(c).flatten().to_numpy() for c in ("others", "strength"))
+    shared = sales.sparkSession.sparkContext.broadcast((keys, near, strength))
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, place, near, strength = shared.value
+        keys, near, strength = shared.value
+        scores, seen = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         for batch in batches:
+            places, starts = places_of(batch, keys)
             found = []
-            for bought in batch.column("products").to_pylist():
-                own = np.array([place[key] for key in bought])
-                scores = np.bincount(near[own].ravel(), strength[own].ravel(), len(keys)).astype(np.int64)
-                order = scores * len(keys) - np.arange(len(keys))  # the more popular of equals leads
-                order[own] = -(1 << 62)
-                best = np.argpartition(-order, min(n, len(keys) - 1))[:n] if n < len(keys) else np.arange(len(keys))
-                best = best[np.argsort(-order[best])]
-                found.append(keys[best[:len(keys) - len(own)]])
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                own = places[a:b]
+                linked = near[own].ravel().astype(np.int64)
+                np.add.at(scores, linked, strength[own].ravel().astype(np.int64))
+                scores[own] = -1
+                # Of the most popular products, at least n are not the customer's own.
+                offered = np.concatenate([linked, np.arange(min(n + len(own), len(keys)))])
+                seen[offered] = np.arange(len(offered))
+                offered = offered[(seen[offered] == np.arange(len(offered))) & (scores[offered] >= 0)]
+                order = offered - scores[offered] * len(keys)  # the more popular of equals leads
+                best = np.argpartition(order, n)[:n] if n < len(order) else np.arange(len(order))
+                found.append(keys[offered[best[np.argsort(order[best])]]])
+                scores[linked] = 0
+                scores[own] = 0
             sizes = np.array([len(f) for f in found], dtype=np.int64)
             ranks = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
             yield pa.RecordBatch.from_arrays(
@@ -101,4 +137,4 @@ def suggest_products(sales: DataFrame, products: DataFrame, as_of=None, n: int =
                  pa.array(np.concatenate([*found, np.zeros(0, np.int64)]), pa.int64())],
                 ["customer_key", "product_rank", "product_key"])
 
-    return baskets.mapInArrow(suggest, schema)
+    return baskets.mapInArrow(suggest, "customer_key long, product_rank int, product_key long")

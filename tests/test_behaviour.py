@@ -7,12 +7,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import chain, combinations, product
 
+import numpy as np
 import pytest
 
 from conftest import duck, sample_folder
 from starlens.model import PRODUCTS_SCHEMA, SALES_SCHEMA, read_table
 from starlens.operators.rhythm import buyers_by_period, buying_episodes, monthly_buyers, time_to_next_order
-from starlens.operators.suggestions import purchase_sequences, suggest_products
+from starlens.operators.suggestions import product_links, purchase_sequences, suggest_products
 
 DAY = datetime.date(2025, 1, 1)
 
@@ -90,6 +91,12 @@ def test_suggestions_are_new_products_in_order(spark):
     assert suggest_products(sales(spark, []), products).count() == 0
 
 
+def test_links_are_the_products_most_alike_in_buyers(spark):
+    baskets = spark.createDataFrame([([5, 6, 7],), ([5, 6],), ([5],), ([7],)], "products array<bigint>")
+    links = product_links(baskets, np.array([5, 7, 6]), np.array([3, 2, 2]), links=1).collect()
+    assert {r.product: (r.others, r.strength) for r in links} == {0: ([2], [816497]), 1: ([2], [500000]), 2: ([0], [816497])}
+
+
 def test_episodes_split_only_beyond_the_gap(spark):
     rows = [(1, 1, 0, "A", 5), (1, 2, 0, "A", None), (1, 1, 0, "B", 1), (1, 1, 30, "A", 2), (1, 1, 61, "C", None),
             (1, 1, 61, None, None), (2, 1, None, "D", 9), (None, 1, 3, "E", 9)]
