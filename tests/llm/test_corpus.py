@@ -324,6 +324,21 @@ def test_common_phrases_hide_no_passage(spark):
     assert {(r.first_word, r.last_word, r.other_first, r.other_last) for r in rows} == {(70, 129, 70, 129)}
 
 
+def test_overlapping_phrases_hide_no_passage(spark):
+    # Made up: many documents have the first or last 34 words of a passage, and only two have all of it.
+    texts, places = [], {}
+    for part in range(3):
+        for i in range(12):
+            passage = prose(i, 51).split()
+            if part:
+                places.setdefault(i, []).append(len(texts))
+                texts.append(f"{prose(len(texts) + 1000, 60)} {' '.join(passage)} {prose(len(texts) + 5000, 60)}")
+            for phrase in (passage[:34], passage[17:]) * 5:
+                texts.append(f"{prose(len(texts) + 1000, 60)} {' '.join(phrase)} {prose(len(texts) + 5000, 60)}")
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.other_id, r.doc_id, r.first_word, r.last_word) for r in rows} == {(*p, 60, 110) for p in places.values()}
+
+
 def test_rare_languages_are_learned(spark):
     # Made up: two languages with different letters, one of them in 10 of 3,000 documents.
     texts = [(i, prose(i, 30) if i % 300 else "wyx qvz xyw " * 10, "rare" if i % 300 == 0 else "common") for i in range(3000)]
