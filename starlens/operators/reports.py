@@ -3,7 +3,7 @@
 Each report groups dated sales lines by the attributes of the matching dimension
 rows. Rather than joining every sales line to the dimension, the lines are first
 aggregated per fact key: they are dealt by key and order into even parts, so
-neither a hot customer or product nor a long history fills a task, and the
+no hot customer or product fills a task, and the
 dimension join sees one row per key. A report group always carries the dimension
 key, so its distinct counts are the key's own; only the one group of unmatched keys
 spans several keys. Its sums come from the per-key totals too, and its distinct
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import (age_group, as_of_date, buyer_segment, full_name, month_diff,
                                         product_segment, year_diff)
-from starlens.functions.parts import in_parts
+from starlens.functions.parts import paired_parts, part_count
 from starlens.model import Star
 from starlens.session import written
 
@@ -38,23 +38,25 @@ def key_totals(dated: DataFrame, key: str, other_key: str) -> DataFrame:
     ratio = F.try_divide(F.col("sales_amount").cast("double"), F.col("quantity"))
     ratio = F.when(F.col("quantity") != 0, ratio)
     lines = dated.withColumnRenamed(key, FACT_KEY)
-    orders = (in_parts(lines, FACT_KEY, "order_number").groupBy(FACT_KEY, "order_number")
+    parts = part_count(lines)
+    orders = (lines.repartition(parts, FACT_KEY, "order_number").groupBy(FACT_KEY, "order_number")
               .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
                    F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
                    F.sum(ratio).alias("ratio_sum"), F.count(ratio).alias("ratio_n")))
-    others = in_parts(lines.select(FACT_KEY, other_key), FACT_KEY, other_key).distinct()
+    others = lines.select(FACT_KEY, other_key).repartition(parts, FACT_KEY, other_key).distinct()
     return (orders.unionByName(others, allowMissingColumns=True).groupBy(FACT_KEY)
             .agg(*_totals(), F.count("order_number").alias("total_orders"), F.count(other_key).alias("total_others")))
 
 
 def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str, group_cols: Sequence[Column]) -> DataFrame:
     """Line measures per dimension group (``group_cols`` include the key), plus one all-NULL group for unmatched lines."""
-    keyed = written(key_totals(dated, key, other_key), "key-totals")
     groups = dim.select(F.col(key).alias("_dim_key"), *group_cols)
     names = groups.columns[1:]
+    keyed, groups = paired_parts(written(key_totals(dated, key, other_key), "key-totals"), groups, FACT_KEY, "_dim_key")
     same_key = F.col(FACT_KEY) == F.col("_dim_key")
-    matched = keyed.join(groups, same_key).groupBy(*names).agg(
-        *_totals(), F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others"))
+    # A group has one key, so naming it changes no group, but lets each part form its own.
+    matched = keyed.join(groups, same_key).groupBy("_dim_key", *names).agg(
+        *_totals(), F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others")).drop("_dim_key")
     # Keys with no dimension row, and the NULL key, which never matches. They are few, so lines are picked out where they are.
     unknown = written(keyed.join(groups.select("_dim_key"), same_key, "left_anti"), "unknown-keys")
     counts = dated.join(unknown.select(FACT_KEY), F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi").agg(

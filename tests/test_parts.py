@@ -6,7 +6,9 @@ import contextlib
 import datetime
 import io
 
-from starlens.functions.parts import in_parts
+from pyspark.sql import functions as F
+
+from starlens.functions.parts import in_parts, paired_parts
 from starlens.model import Star
 from starlens.operators import segments
 from starlens.operators.quality import duplicate_rows
@@ -35,6 +37,14 @@ def test_parts_follow_the_number_of_rows(spark):
     assert in_parts(rows.limit(0), "id").count() == 0
 
 
+def test_parts_are_few_enough_to_deal_rows_without_sorting(spark):
+    rows = spark.range(1000)
+    assert in_parts(rows, "id", part_rows=1).rdd.getNumPartitions() == 200
+    left, right = paired_parts(rows, rows.limit(10).withColumnRenamed("id", "other"), "id", "other", part_rows=100)
+    assert left.rdd.getNumPartitions() == right.rdd.getNumPartitions() == 11
+    assert left.join(right, F.col("id") == F.col("other")).count() == 10
+
+
 def test_customer_and_product_totals_are_grouped_in_parts(spark):
     sales = spark.createDataFrame([("a", 1, 2, None, None, None, 5, 1, 5)], SALES)
     assert dealt_first(key_totals(sales, "customer_key", "product_key"))
