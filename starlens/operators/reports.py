@@ -3,8 +3,7 @@
 Each report groups dated sales lines by the attributes of the matching dimension
 rows. Rather than joining every sales line to the dimension, the lines are first
 aggregated per fact key: they are dealt by key and order into even parts, so
-no hot customer or product fills a task, and the
-dimension join sees one row per key. A report group always carries the dimension
+no hot customer or product fills a task, and the dimension join sees one row per key. A report group always carries the dimension
 key, so its distinct counts are the key's own; only the one group of unmatched keys
 spans several keys. Its sums come from the per-key totals too, and its distinct
 counts from the lines that match no dimension row.
@@ -59,7 +58,8 @@ def entity_totals(dated: DataFrame, dim: DataFrame, key: str, other_key: str, gr
         *_totals(), F.max("total_orders").alias("total_orders"), F.max("total_others").alias("total_others")).drop("_dim_key")
     # Keys with no dimension row, and the NULL key, which never matches. They are few, so lines are picked out where they are.
     unknown = written(keyed.join(groups.select("_dim_key"), same_key, "left_anti"), "unknown-keys")
-    counts = dated.join(unknown.select(FACT_KEY), F.col(key).eqNullSafe(F.col(FACT_KEY)), "left_semi").agg(
+    lines = dated.select(key, "order_number", other_key)
+    counts = lines.join(unknown, F.col(key) == F.col(FACT_KEY), "left_semi").union(lines.where(F.col(key).isNull())).agg(
         F.count_distinct("order_number").alias("total_orders"), F.count_distinct(other_key).alias("total_others"))
     unmatched = (unknown.agg(*_totals(), F.count(F.lit(1)).alias("_keys")).where(F.col("_keys") > 0).drop("_keys")
                  .crossJoin(counts).withColumns({n: F.lit(None).cast(groups.schema[n].dataType) for n in names}))
