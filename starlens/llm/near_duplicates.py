@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.functions.joins import rows_of_keys
 from starlens.llm import blocks
 from starlens.llm.shingles import (SHINGLE, common_chain, components, label_occurrences, shingle_hashes, shingles_of, text_keys,
                                    with_texts)
@@ -172,9 +173,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.max_by(F.struct("id", "size"), F.struct("company", "id")).alias("leader"))
     members = written(shared.drop("n").join(leaders, "tuple"), "groups")
 
-    texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(
-        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-        "candidate-texts")
+    texts = written(rows_of_keys(docs.select(F.col("doc_id").cast("long"), "text"), members.select(
+        F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     stars = members.where((F.col("id") != F.col("leader.id")) & _sizes_allow("size", "leader.size", similarity))
     links = written(align_pairs(stars.select(F.least("leader.id", "id").alias("left"),
                                              F.greatest("leader.id", "id").alias("right")).distinct(),

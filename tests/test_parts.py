@@ -8,6 +8,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from starlens.functions.joins import rows_of_keys
 from starlens.functions.parts import in_parts, paired_parts
 from starlens.model import Star
 from starlens.operators import segments
@@ -64,3 +65,13 @@ def test_customer_orders_are_summed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(segments, "written", lambda df, job: stored.append(df) or df)
     found = segments.age_group_sales(Star(sales, customers, customers), "2025-06-01").collect()
     assert [tuple(r) for r in found] == [("25-40", 1, 1, 20)] and dealt_first(stored[0])
+
+
+def test_wide_rows_are_left_in_place_unless_their_key_is_wanted(spark):
+    rows = spark.range(-500, 500).selectExpr("id as key", "repeat('x', 10) as text").union(
+        spark.createDataFrame([(None, "y"), (7, "z")], "key long, text string"))
+    keys = spark.createDataFrame([(7,), (-3,), (9000,)], "key long")
+    found = rows_of_keys(rows, keys, "key")
+    assert sorted(tuple(r) for r in found.collect()) == [(-3, "x" * 10), (7, "x" * 10), (7, "z")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("_bits") > plan.index("Join Inner, (key") and plan.count("Join Inner") == 2
