@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,13 @@ def model_bytes(path: str | None = None, name: str = "piece_bpe_32k.model") -> b
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> tuple[PieceModel, PieceTokens]:
+    """A model and what a worker knows of its words, kept from task to task."""
+    pieces = PieceModel(model)
+    return pieces, PieceTokens(pieces.encode_words)
+
+
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids``, the token ids with begin and end ids, and ``decoded``, the text read back from them.
 
@@ -149,8 +157,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(shared.value)
-        tokens = PieceTokens(pieces.encode_words)
+        pieces, tokens = _loaded(shared.value)
         for batch in batches:
             at = 0
             for block, ids, counts in tokenize(batch.column("text"), word_cuts, tokens, first_prefix=" "):

@@ -7,10 +7,11 @@ ids, and numpy puts the ids of the whole texts together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starlens.llm.blocks import Block, ranges, text_blocks
 
@@ -21,7 +22,10 @@ MOST_IDS = 4_000_000
 
 
 class PieceTokens:
-    """The token ids of pieces seen so far, one after another in one array."""
+    """The token ids of pieces seen so far, one after another in one array.
+
+    The pieces are an Arrow array too, since a Python string for each takes several times the memory and time.
+    """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         """``encode`` maps pieces to all their ids, and to the number of ids of each piece."""
@@ -29,22 +33,25 @@ class PieceTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def look_up(self, pieces: list[str]) -> np.ndarray:
+    def look_up(self, pieces: pa.LargeStringArray) -> np.ndarray:
         """The place of each piece in ``starts`` and ``counts``."""
-        if len(self.places) > MOST_PIECES or len(self.ids) > MOST_IDS:
+        if len(self.known) > MOST_PIECES or len(self.ids) > MOST_IDS:
             self._forget()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.places]
-        if new:
-            encoded = [self.encode(new[i:i + AT_ONCE]) for i in range(0, len(new), AT_ONCE)]
+        places = pc.fill_null(pc.index_in(pieces, value_set=self.known), -1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = pieces.take(pa.array(missing))
+            encoded = [self.encode(new.slice(i, AT_ONCE).to_pylist()) for i in range(0, len(new), AT_ONCE)]
             ids, counts = (np.concatenate(parts) for parts in zip(*encoded, strict=True))
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            places[missing] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known = pa.concat_arrays([self.known, new])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        return np.array([self.places[p] for p in pieces], dtype=np.int64)
+        return places
 
 
 def tokenize(texts: pa.Array, cuts: Callable[[Block], np.ndarray], tokens: PieceTokens,
@@ -69,14 +76,15 @@ def tokenize(texts: pa.Array, cuts: Callable[[Block], np.ndarray], tokens: Piece
         data = np.ascontiguousarray(fold(block) if fold else block.data)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        known, order = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        different, order = pieces.dictionary, pieces.indices.to_numpy()
         if first_prefix:
             heads = np.searchsorted(starts, block.bounds[filled])
-            prefixed: Sequence[str] = [first_prefix + known[i] for i in order[heads]]
+            prefixed = pa.array([first_prefix + p for p in different.take(pa.array(order[heads])).to_pylist()],
+                                pa.large_string()).dictionary_encode()
             order = order.copy()
-            order[heads] = np.arange(len(known), len(known) + len(heads))
-            known = [*known, *prefixed]
-        places = tokens.look_up(known)[order]
+            order[heads] = len(different) + prefixed.indices.to_numpy()
+            different = pa.concat_arrays([different, prefixed.dictionary])
+        places = tokens.look_up(different)[order]
         counts = tokens.counts[places]
         totals = np.concatenate([[0], np.cumsum(counts)])
         yield (block, tokens.ids[ranges(tokens.starts[places], counts)],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from starlens.llm import (chat_format, decontamination, language_id, near_duplicates, quality_model, quality_rules,
                           repeated_passages, secret_scan, sentencepiece_bpe, token_files)
+from starlens.llm.token_pieces import PieceTokens, tokenize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hits string, size int"
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "s", "la", "ti", "mo")]
@@ -208,6 +210,17 @@ def test_packed_numbers():
         assert (token_files.unpack(*token_files.pack(numbers[:size]), size) == numbers[:size]).all()
 
 
+def test_known_pieces_take_little_memory():
+    # Made up: 200,000 different words.
+    texts = pa.array([" ".join(f"w{i}" for i in range(n, n + 1000)) for n in range(0, 200_000, 1000)])
+    tokens = PieceTokens(lambda pieces: (np.zeros(len(pieces), np.int32), np.ones(len(pieces), np.int64)))
+    tracemalloc.start()
+    found = sum(len(ids) for _, ids, _ in tokenize(texts, sentencepiece_bpe.word_cuts, tokens))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 200_000 and held < 10_000_000
+
+
 def test_sentencepiece_equals_the_library(odd):
     library = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_bpe.model_bytes())
     for row in sentencepiece_bpe.encode_pieces(odd, sentencepiece_bpe.model_bytes()).collect():
