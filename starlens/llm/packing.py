@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.blocks import LOWER, Block, byte_table
-from starlens.llm.token_files import PACKED, tokenize_documents, tokenizer_text, unpack
+from starlens.llm.token_files import id_type, tokenize_documents, tokenizer_text
 from starlens.session import written
 
 LENGTH = 2048
@@ -115,7 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
     Null texts are empty, null doc_ids stay null, repeated rows are packed repeatedly, and other columns are
     left out.
     """
-    tokenized = written(tokenize_documents(docs, tokenizer, fold_words if folds_words else None), "packed-tokens")
+    kind = id_type(tokenizer)
+    tokenized = written(tokenize_documents(docs, tokenizer, kind, fold_words if folds_words else None), "packed-tokens")
     total = tokenized.agg(F.sum(F.col("n_ids") + 1)).first()[0] or 0
     groups = 1 + total // group_ids
     # The row's place in the table keeps repeated documents apart.
@@ -126,8 +127,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
         for batch in batches:
             number = batch.column("group")[0].as_py()
             doc_ids += batch.column("doc_id").to_pylist()
-            ids += [np.append(unpack(controls, data, n), np.uint32(end_id)).astype("<u4") for n, controls, data in zip(
-                *(batch.column(c).to_pylist() for c in ("n_ids", "controls", "data")), strict=True)]
+            ids += [np.append(np.frombuffer(i, kind), np.uint32(end_id)).astype("<u4", copy=False)
+                    for i in batch.column("ids").to_pylist()]
         sizes = np.array([len(i) for i in ids])
         sequences = [[(item, start, length)] for item, size in enumerate(sizes.tolist())
                      for start in range(0, size - length + 1, length)]
@@ -148,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
                 [pa.array(column, pa.binary() if name == "ids" else pa.int64())
                  for name, column in zip(names, zip(*rows, strict=True), strict=True)], names)
 
-    return tokenized.select(group, *[f.split()[0] for f in PACKED.split(", ")]).groupBy("group").applyInArrow(
+    return tokenized.select(group, "doc_id", "ids").groupBy("group").applyInArrow(
         pack_group, PIECES)
 
 

@@ -15,7 +15,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -87,6 +86,7 @@ def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") ->
 @lru_cache(maxsize=1)
 def _piece_tokens(tokenizer: str) -> PieceTokens:
     """What a worker knows of a tokenizer's pieces, kept from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # other tasks have the other cores
     loaded = Tokenizer.from_str(tokenizer)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +97,27 @@ def _piece_tokens(tokenizer: str) -> PieceTokens:
     return PieceTokens(encode)
 
 
-PACKED = "doc_id long, n_ids long, controls binary, data binary"
+TOKENIZED = "doc_id long, n_ids long, ids binary"
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str,
+def id_type(tokenizer: str, *more: int) -> str:
+    """The smallest unsigned type that holds all ids of a tokenizer, and ``more``."""
+    return "<u2" if max(*Tokenizer.from_str(tokenizer).get_vocab().values(), *more) < 1 << 16 else "<u4"
+
+
+def ids_of(column: pa.Array, kind: str) -> np.ndarray:
+    """All ids in a column of binary ids, one after another."""
+    column = column.cast(pa.large_binary())
+    _, offsets, values = column.buffers()
+    if values is None:
+        return np.zeros(0, kind)
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(values, np.uint8)[bounds[0]:bounds[-1]].view(kind)
+
+
+def tokenize_documents(docs: DataFrame, tokenizer: str, kind: str,
                        fold: Callable[[Block], np.ndarray] | None = None) -> DataFrame:
-    """doc_id and the packed token ids of each text; a null text is empty.
+    """doc_id, n_ids and the token ids of each text, as binary numbers of type ``kind``; a null text is empty.
 
     ``fold`` may replace bytes of a block by others that are the same to this tokenizer.
     """
@@ -111,30 +126,31 @@ def tokenize_documents(docs: DataFrame, tokenizer: str,
         for batch in batches:
             at = 0
             for block, ids, counts in tokenize(batch.column("text"), word_cuts, tokens, fold=fold):
-                ends = np.cumsum(counts)
-                packed = [pack(ids[a:b]) for a, b in zip(ends - counts, ends, strict=True)]
+                data = ids.astype(kind)
+                offsets = np.append(0, np.cumsum(counts)) * data.itemsize
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(block)), pa.array(counts),
-                     pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
-                    ["doc_id", "n_ids", "controls", "data"])
+                    [batch.column("doc_id").slice(at, len(block)), pa.array(counts), pa.Array.from_buffers(
+                        pa.binary(), len(block), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])],
+                    ["doc_id", "n_ids", "ids"])
                 at += len(block)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PACKED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, TOKENIZED)
 
 
-def rank_ids(tokenized: DataFrame, first_id: int) -> np.ndarray:
+def rank_ids(tokenized: DataFrame, first_id: int, kind: str) -> np.ndarray:
     """All token ids that occur, the most frequent first, but for ``first_id``, which leads in any case."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
-                found = np.bincount(unpack(*row), minlength=len(seen))
+            ids = ids_of(batch.column("ids"), kind)
+            for first in range(0, len(ids), BLOCK_IDS):
+                found = np.bincount(ids[first:first + BLOCK_IDS], minlength=len(seen))
                 found[:len(seen)] += seen
                 seen = found
         ids = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(seen[ids], pa.int64())], ["id", "n"])
 
-    counts = (tokenized.select("controls", "data", "n_ids").mapInArrow(count, "id long, n long")
+    counts = (tokenized.select("ids").mapInArrow(count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id"))
     ids = [row.id for row in counts.collect()]  # no longer than the vocabulary
     return np.array([first_id, *(i for i in ids if i != first_id)], dtype="<u4")
@@ -148,55 +164,43 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     texts are empty, null doc_ids come first, and repeated rows are written repeatedly. The texts are
     tokenized once, into ``tokens``; all files are written by Spark, so that a lost task is done again.
     """
-    spark = docs.sparkSession
-    tokenize_documents(docs, tokenizer).write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    spark, kind = docs.sparkSession, id_type(tokenizer, end_id)
+    tokenize_documents(docs, tokenizer, kind).write.option("compression", "zstd").parquet(f"{folder}/tokens")
     tokenized = spark.read.parquet(f"{folder}/tokens")
-    ids = rank_ids(tokenized, end_id)
+    ids = rank_ids(tokenized, end_id, kind)
     spark.createDataFrame([(json.dumps(ids.tolist()),)], "ids string").coalesce(1).write.parquet(f"{folder}/ids")
     shared = spark.sparkContext.broadcast(ids)
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = tokenized.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.zeros(int(shared.value.max()) + 1, np.uint32)
         numbers[shared.value] = np.arange(len(shared.value))
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            part = np.searchsorted(np.array(bounds), doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), side="right")
-            packed = [pack(np.append(numbers[unpack(c, d, n)], np.uint32(0))) for n, c, d in zip(
-                *(batch.column(name).to_pylist() for name in ("n_ids", "controls", "data")), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int64()), doc_ids, pc.add(batch.column("n_ids"), 1),
-                 pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
-                ["part", "doc_id", "n_ids", "controls", "data"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, held, doc_ids, ids = None, 0, 0, [], []
+        end = np.array([end_id], kind)
+        part, before, held, doc_ids, sizes, ids = None, 0, 0, [], [], []
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int64()), pa.array([before], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
-                 pa.array([[len(i) for i in ids]], pa.list_(pa.int64())),
-                 *(pa.array([packed], pa.binary()) for packed in pack(np.concatenate(ids)))],
+                 pa.array([sizes], pa.list_(pa.int64())),
+                 *(pa.array([packed], pa.binary()) for packed in pack(numbers[np.concatenate(ids)]))],
                 ["part", "before", "doc_ids", "n_ids", "controls", "data"])
 
         for batch in batches:
-            for own, doc_id, count, controls, data in zip(
-                    *(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
-                if ids and (own != part or held >= BLOCK_IDS):
+            for own, doc_id, count, text_ids in zip(*(batch.column(c).to_pylist() for c in batch.schema.names), strict=True):
+                if ids and held >= BLOCK_IDS:
                     yield block()
-                    before, held, doc_ids, ids = before + held, 0, [], []
-                before = before if own == part else 0
+                    before, held, doc_ids, sizes, ids = before + held, 0, [], [], []
                 part = own
                 doc_ids.append(doc_id)
-                ids.append(unpack(controls, data, count))
-                held += count
+                sizes.append(count + 1)
+                ids += [np.frombuffer(text_ids, kind), end]
+                held += count + 1
         if ids:
             yield block()
 
-    (tokenized.mapInArrow(rank, f"part long, {PACKED}").repartition(parts, "part")
-     .sortWithinPartitions("part", "doc_id", "data").mapInArrow(
+    # A range of ids is one part; parts are numbered in the order of the ranges.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (tokenized.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+     .select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "n_ids", "ids").mapInArrow(
         gather, "part long, before long, doc_ids array<long>, n_ids array<long>, controls binary, data binary")
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
     return folder

@@ -204,6 +204,16 @@ def test_token_files_round_trip(spark, odd, scratch):
         start += len(ids)
 
 
+def test_ids_take_two_bytes_where_they_fit(spark, odd):
+    text = token_files.tokenizer_text()
+    library = Tokenizer.from_str(text)
+    assert (token_files.id_type(text), token_files.id_type(text, 1 << 16)) == ("<u2", "<u4")
+    for kind in ("<u2", "<u4"):
+        for row in token_files.tokenize_documents(odd, text, kind).join(odd.select("doc_id", "text"), "doc_id").collect():
+            assert len(row.ids) == np.dtype(kind).itemsize * row.n_ids
+            assert np.frombuffer(row.ids, kind).tolist() == library.encode(row.text or "", add_special_tokens=False).ids
+
+
 def test_packed_numbers():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     for size in range(len(numbers) + 1):
