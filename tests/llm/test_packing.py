@@ -76,6 +76,15 @@ def test_packed_documents_hold_every_token_once(spark):
             assert wanted[doc_id, ids] == 1
 
 
+def test_end_id_that_needs_more_bytes_than_the_others(spark):
+    docs = spark.createDataFrame([(1, "a sea"), (2, None)], "doc_id long, text string")
+    text = tokenizer_text(name="word_bpe_49k.json")
+    library = Tokenizer.from_str(text)
+    for row in pack_documents(docs, text, end_id=70_000).collect():
+        wanted = [*library.encode("a sea" if row.doc_id == 1 else "", add_special_tokens=False).ids, 70_000]
+        assert np.frombuffer(row.ids, "<u4").tolist() == wanted
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, tokenizer_text(name="word_bpe_49k.json")).count() == 0
